@@ -8,7 +8,7 @@ partial aggregation absorbs hot keys such as a single best-selling track.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.sources.store import Store
@@ -42,3 +42,98 @@ def priced_tracks(per_track: DataFrame, store: Store, *track_cols: str) -> DataF
 def full_name(first: str = "first_name", last: str = "last_name") -> Column:
     """first_name, a space, last_name; NULL when either part is NULL."""
     return F.concat(F.col(first), F.lit(" "), F.col(last))
+
+
+def bucketed_scan(
+    df: DataFrame,
+    key: str,
+    bucket: Column,
+    order: list[Column | str],
+    lag_cols: tuple[str, ...] = (),
+    sum_cols: tuple[str, ...] = (),
+) -> DataFrame:
+    """Per-key ``lag`` and running sums without putting a whole key in one task.
+
+    A plain ``Window.partitionBy(key)`` sends every row of a key to a single
+    task, so one very active customer would become one huge task.  Here rows
+    are split into (key, bucket) partitions, where ``bucket`` is a
+    monotone coarsening of the order (for example the day of a timestamp).
+    Each bucket is scanned locally; a second window over one summary row per
+    (key, bucket) carries the last row and the running total of earlier
+    buckets forward, and a join on (key, bucket) stitches them back.
+
+    Adds ``prev_<c>`` (value of ``c`` on the previous row of the key, NULL on
+    the first) for each ``lag_cols`` and ``running_<c>`` (sum of ``c`` over
+    this and all earlier rows of the key) for each ``sum_cols``.  ``order``
+    must be a total order within a key.
+    """
+    ordered = [F.col(c) if isinstance(c, str) else c for c in order]
+    rows = df.withColumn("_bucket", bucket)
+    local = Window.partitionBy(key, "_bucket").orderBy(*ordered)
+    running = local.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    rows = rows.withColumn("_pos", F.row_number().over(local))
+    for c in lag_cols:
+        rows = rows.withColumn(f"_lag_{c}", F.lag(c).over(local))
+    for c in sum_cols:
+        rows = rows.withColumn(f"_run_{c}", F.sum(c).over(running))
+
+    order_key = F.struct(*ordered)
+    summary_aggs = [F.max_by(F.col(c), order_key).alias(f"_last_{c}") for c in lag_cols]
+    summary_aggs += [F.sum(c).alias(f"_total_{c}") for c in sum_cols]
+    summary = rows.groupBy(key, "_bucket").agg(*summary_aggs)
+    across = Window.partitionBy(key).orderBy("_bucket")
+    before = across.rowsBetween(Window.unboundedPreceding, -1)
+    carried = summary.select(
+        key, "_bucket",
+        *[F.lag(f"_last_{c}").over(across).alias(f"_carry_{c}") for c in lag_cols],
+        *[F.sum(f"_total_{c}").over(before).alias(f"_before_{c}") for c in sum_cols],
+    )
+    out = rows.join(carried, [key, "_bucket"])
+    for c in lag_cols:
+        out = out.withColumn(f"prev_{c}", F.when(F.col("_pos") == 1, F.col(f"_carry_{c}")).otherwise(F.col(f"_lag_{c}")))
+    for c in sum_cols:
+        total = F.col(f"_run_{c}")
+        out = out.withColumn(
+            f"running_{c}",
+            F.when(F.col(f"_before_{c}").isNull(), total)
+            .when(total.isNull(), F.col(f"_before_{c}"))
+            .otherwise(total + F.col(f"_before_{c}")),
+        )
+    helper = ["_bucket", "_pos"] + [f"_{p}_{c}" for c in lag_cols for p in ("lag", "carry")]
+    helper += [f"_{p}_{c}" for c in sum_cols for p in ("run", "before")]
+    return out.drop(*helper)
+
+
+def global_position(df: DataFrame, order: list[Column], name: str = "position") -> DataFrame:
+    """Add the 1-based position of each row under a total ``order``, computed in parallel.
+
+    Rows are range-partitioned on the order and sorted within partitions; a
+    row's position is the size of all earlier partitions plus its index in its
+    own.  The sorted rows are checkpointed so both passes see the same
+    partitions (range boundaries come from sampling).  Only one count per
+    partition reaches the window that computes offsets.
+    """
+    spark = df.sparkSession
+    from tillroll.session import checkpoint_dir
+
+    checkpoint_dir(spark)
+    parts = max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    sorted_rows = (
+        df.repartitionByRange(parts, *order)
+        .sortWithinPartitions(*order)
+        .withColumn("_pid", F.spark_partition_id())
+        .withColumn("_local", F.monotonically_increasing_id() - F.shiftleft(F.col("_pid").cast("long"), 33))
+        .checkpoint(eager=True)
+    )
+    sizes = sorted_rows.groupBy("_pid").agg(F.count(F.lit(1)).alias("_size"))
+    offsets = sizes.select(
+        "_pid",
+        F.coalesce(
+            F.sum("_size").over(Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
+        ).alias("_offset"),
+    )
+    return (
+        sorted_rows.join(F.broadcast(offsets), "_pid")
+        .withColumn(name, F.col("_offset") + F.col("_local") + 1)
+        .drop("_pid", "_local", "_offset")
+    )

@@ -1,18 +1,405 @@
 """Runnable jobs: each reads the store under ``data_dir`` and runs one analysis.
 
-Every function takes ``(spark, data_dir)`` and returns a DataFrame.  Jobs
-that must persist something (curated tables, exports, profiles) write under
+Every function takes ``(spark, data_dir)`` and returns a DataFrame, using
+the standard parameters of ``plans.params``.  Jobs that must persist
+something (curated tables, exports, profiles, repaired tables) write under
 ``tillroll.session.output_dir`` and return what they read back.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tillroll.operators import sales
+from tillroll.operators import (
+    approx, baskets, campaigns, customers, graph, quality, retention, sales, staff, trends,
+)
 from tillroll.plans import params as P
+from tillroll.session import output_dir
+from tillroll.sources import curated
+from tillroll.sources.sinks import export_result as export_to, read_back, write_table
 from tillroll.sources.store import load_store
 
 
+def _store(spark: SparkSession, data_dir: str):
+    return load_store(spark, data_dir)
+
+
+# Sources, sinks and data quality ------------------------------------------------------------
+
+
+def store_table_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Curate all ten tables (quarantining bad rows) and report counts per table."""
+    return curated.load_curated(spark, _store(spark, data_dir), output_dir(spark, "store_table_load"))
+
+
+def data_quality_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows, repeated rows, repeated keys and NULL cells per table, written as a table."""
+    audit = quality.data_quality_audit(_store(spark, data_dir))
+    path = output_dir(spark, "data_quality_audit")
+    write_table(audit, path)
+    return read_back(spark, path, audit)
+
+
+def invoice_line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """invoice_line without repeated loads, written as the repaired line table."""
+    repaired = quality.dedup_lines(_store(spark, data_dir))
+    path = output_dir(spark, "invoice_line_dedup")
+    write_table(repaired, path)
+    return read_back(spark, path, repaired)
+
+
+def null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.null_profile(_store(spark, data_dir))
+
+
+def duplicate_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.duplicate_report(_store(spark, data_dir))
+
+
+def fill_missing(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.fill_missing(
+        _store(spark, data_dir).patron, {"company": "unknown", "state": "unknown", "fax": "unknown"}
+    )
+
+
+def album_release_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the album table and add a nullable INT release_year to its schema."""
+    album = _store(spark, data_dir).album
+    return curated.add_nullable_column(
+        spark, album, output_dir(spark, "album_release_year"), "tillroll_album", "release_year", "INT"
+    )
+
+
+def export_result(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue by location exported as Parquet partitioned by billing country, read back."""
+    result = sales.revenue_by_location(_store(spark, data_dir))
+    exact = result.withColumn("total_revenue", F.col("total_revenue").cast("decimal(38,2)"))
+    back = export_to(exact, output_dir(spark, "export_result"), ("billing_country",))
+    return back.withColumn("total_revenue", F.col("total_revenue").cast("double"))
+
+
+def orphan_references_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.orphan_references(_store(spark, data_dir))
+
+
+def invoice_total_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.invoice_total_reconciliation(_store(spark, data_dir))
+
+
+def price_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.price_drift_report(_store(spark, data_dir))
+
+
+def customer_dedup_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.customer_dedup_candidates(_store(spark, data_dir))
+
+
+# Sales --------------------------------------------------------------------------------------
+
+
+def top_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sales.top_tracks(_store(spark, data_dir), P.HOME_COUNTRY, P.TOP_TRACKS)
+
+
+def revenue_by_location(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sales.revenue_by_location(_store(spark, data_dir))
+
+
+def genre_share_with_artists(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sales.genre_share_with_artists(_store(spark, data_dir), P.HOME_COUNTRY)
+
+
 def genre_rank(spark: SparkSession, data_dir: str) -> DataFrame:
-    return sales.genre_rank(load_store(spark, data_dir), P.HOME_COUNTRY)
+    return sales.genre_rank(_store(spark, data_dir), P.HOME_COUNTRY)
+
+
+def albums_to_promote(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sales.albums_to_promote(_store(spark, data_dir), P.HOME_COUNTRY, P.ALBUMS_TO_PROMOTE)
+
+
+def genre_sales_outside(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sales.genre_sales_outside(_store(spark, data_dir), P.HOME_COUNTRY)
+
+
+def customer_order_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sales.customer_order_stats(_store(spark, data_dir))
+
+
+def country_order_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sales.country_order_stats(_store(spark, data_dir))
+
+
+def country_purchase_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sales.country_purchase_summary(_store(spark, data_dir))
+
+
+def top_sellers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sales.top_sellers(_store(spark, data_dir), P.TOP_SELLERS)
+
+
+def market_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sales.market_comparison(_store(spark, data_dir), P.HOME_COUNTRY)
+
+
+def top_per_location(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sales.top_per_location(_store(spark, data_dir))
+
+
+def country_revenue_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sales.country_revenue_share(_store(spark, data_dir))
+
+
+def country_customer_averages(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sales.country_customer_averages(_store(spark, data_dir))
+
+
+def revenue_rollup_by_location(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sales.revenue_rollup_by_location(_store(spark, data_dir))
+
+
+def country_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sales.country_scorecard(_store(spark, data_dir))
+
+
+def composer_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sales.composer_revenue(_store(spark, data_dir))
+
+
+def unsold_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sales.unsold_tracks(_store(spark, data_dir))
+
+
+# Customers ----------------------------------------------------------------------------------
+
+
+def customers_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
+    return customers.customers_by_city(_store(spark, data_dir))
+
+
+def customers_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
+    return customers.customers_by_country(_store(spark, data_dir))
+
+
+def country_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    return customers.country_count(_store(spark, data_dir))
+
+
+def top_customers_per_country(spark: SparkSession, data_dir: str) -> DataFrame:
+    return customers.top_customers_per_country(_store(spark, data_dir), P.TOP_CUSTOMERS)
+
+
+def customer_track_quantities(spark: SparkSession, data_dir: str) -> DataFrame:
+    return customers.customer_track_quantities(_store(spark, data_dir))
+
+
+def multi_genre_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return customers.multi_genre_customers(_store(spark, data_dir), P.MIN_GENRES)
+
+
+def customer_spend_by_date(spark: SparkSession, data_dir: str) -> DataFrame:
+    return customers.customer_spend_by_date(_store(spark, data_dir))
+
+
+def customer_distinct_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
+    return customers.customer_distinct_tracks(_store(spark, data_dir))
+
+
+def top_track_per_customer(spark: SparkSession, data_dir: str) -> DataFrame:
+    return customers.top_track_per_customer(_store(spark, data_dir))
+
+
+def frequency_value_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
+    return customers.frequency_value_correlation(_store(spark, data_dir))
+
+
+def tenure_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    return customers.tenure_segments(_store(spark, data_dir))
+
+
+def tenure_habits(spark: SparkSession, data_dir: str) -> DataFrame:
+    return customers.tenure_habits(_store(spark, data_dir))
+
+
+def lifetime_value_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    return customers.lifetime_value_segments(_store(spark, data_dir))
+
+
+def repeat_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return customers.repeat_customers(_store(spark, data_dir))
+
+
+def rfm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    return customers.rfm_scores(_store(spark, data_dir))
+
+
+def customer_360(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One profile row per customer, written as a table and read back."""
+    profile = customers.customer_360(_store(spark, data_dir), P.INACTIVE_MONTHS)
+    path = output_dir(spark, "customer_360")
+    write_table(profile, path)
+    return read_back(spark, path, profile)
+
+
+# Retention ----------------------------------------------------------------------------------
+
+
+def churn_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    return retention.churn_rate(_store(spark, data_dir), P.EARLY_WINDOW, P.LATE_WINDOW)
+
+
+def churn_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
+    return retention.churn_by(_store(spark, data_dir), "billing_country", P.EARLY_WINDOW, P.LATE_WINDOW)
+
+
+def churn_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
+    return retention.churn_by(_store(spark, data_dir), "billing_city", P.EARLY_WINDOW, P.LATE_WINDOW)
+
+
+def churn_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    return retention.churn_by(_store(spark, data_dir), "billing_state", P.EARLY_WINDOW, P.LATE_WINDOW)
+
+
+def cohort_churn(spark: SparkSession, data_dir: str) -> DataFrame:
+    return retention.cohort_churn(_store(spark, data_dir), P.EARLY_WINDOW, P.LATE_WINDOW)
+
+
+def inactive_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return retention.inactive_customers(_store(spark, data_dir), P.INACTIVE_MONTHS)
+
+
+def segment_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    return retention.segment_risk(_store(spark, data_dir), P.INACTIVE_MONTHS)
+
+
+def lapsed_customer_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return retention.lapsed_customer_profile(_store(spark, data_dir), P.INACTIVE_MONTHS)
+
+
+# Baskets ------------------------------------------------------------------------------------
+
+
+def mixed_baskets_genre(spark: SparkSession, data_dir: str) -> DataFrame:
+    return baskets.mixed_baskets_genre(_store(spark, data_dir))
+
+
+def mixed_baskets_album(spark: SparkSession, data_dir: str) -> DataFrame:
+    return baskets.mixed_baskets_album(_store(spark, data_dir))
+
+
+def mixed_baskets_artist(spark: SparkSession, data_dir: str) -> DataFrame:
+    return baskets.mixed_baskets_artist(_store(spark, data_dir))
+
+
+def basket_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
+    return baskets.basket_pivot(_store(spark, data_dir), P.PIVOT_GENRES)
+
+
+def co_purchase_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    return baskets.co_purchase_pairs(_store(spark, data_dir), P.MIN_PAIR_COUNT)
+
+
+def artist_affinity_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    return graph.artist_affinity_components(_store(spark, data_dir), P.MIN_PAIR_COUNT)
+
+
+# Trends -------------------------------------------------------------------------------------
+
+
+def new_customers_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    return trends.new_customers_by_month(_store(spark, data_dir))
+
+
+def monthly_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    return trends.monthly_sales(_store(spark, data_dir))
+
+
+def customer_spend_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    return trends.customer_spend_trend(_store(spark, data_dir))
+
+
+def genre_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    return trends.genre_trend(_store(spark, data_dir))
+
+
+def monthly_active_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return trends.monthly_active_customers(_store(spark, data_dir))
+
+
+def cohort_retention_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    return trends.cohort_retention_matrix(_store(spark, data_dir))
+
+
+def purchase_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+    return trends.purchase_intervals(_store(spark, data_dir))
+
+
+def discount_reach(spark: SparkSession, data_dir: str) -> DataFrame:
+    return trends.discount_reach(_store(spark, data_dir))
+
+
+# Staff --------------------------------------------------------------------------------------
+
+
+def employee_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    return staff.employee_sales(_store(spark, data_dir))
+
+
+def support_rep_portfolio(spark: SparkSession, data_dir: str) -> DataFrame:
+    return staff.support_rep_portfolio(_store(spark, data_dir))
+
+
+def management_chain(spark: SparkSession, data_dir: str) -> DataFrame:
+    return staff.management_chain(_store(spark, data_dir))
+
+
+def team_sales_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    return staff.team_sales_rollup(_store(spark, data_dir))
+
+
+# Campaigns and activity ---------------------------------------------------------------------
+
+
+def campaign_reach(spark: SparkSession, data_dir: str) -> DataFrame:
+    return campaigns.campaign_reach(_store(spark, data_dir))
+
+
+def campaign_reactivation(spark: SparkSession, data_dir: str) -> DataFrame:
+    return campaigns.campaign_reactivation(_store(spark, data_dir), P.REACTIVATION_GAP_DAYS)
+
+
+def campaign_sales_lift(spark: SparkSession, data_dir: str) -> DataFrame:
+    return campaigns.campaign_sales_lift(_store(spark, data_dir))
+
+
+def campaign_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    return campaigns.campaign_attribution(_store(spark, data_dir), P.ATTRIBUTION_DAYS)
+
+
+def late_activity_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return campaigns.late_activity_report(_store(spark, data_dir))
+
+
+def activity_props_extract(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Props validation per event; invalid events are written to a quarantine table with their raw text."""
+    props = campaigns.activity_props(_store(spark, data_dir))
+    write_table(
+        props.where(F.col("props_status") == "invalid").select("event_id", "props"),
+        output_dir(spark, "activity_props_quarantine"),
+    )
+    return props.drop("props")
+
+
+# Estimates ----------------------------------------------------------------------------------
+
+
+def approx_distinct_buyers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.approx_distinct_buyers(_store(spark, data_dir))
+
+
+def approx_invoice_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.approx_invoice_quantiles(_store(spark, data_dir))
+
+
+def approx_heavy_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.heavy_tracks(_store(spark, data_dir))
