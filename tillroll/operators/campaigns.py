@@ -46,9 +46,9 @@ def campaign_reach(store: Store) -> DataFrame:
     window.  Events are reduced to one row per (campaign, customer) before the
     patron lookup; anonymous events fall in country NULL.
     """
-    tagged = store.activity.where(F.col("campaign_id").isNotNull()).select(
-        "event_id", "customer_id", "ts", "action", "campaign_id"
-    ).dropDuplicates(["event_id"])
+    tagged = unique_events(
+        store.activity.select("event_id", "received_ts", "customer_id", "ts", "action", "campaign_id")
+    ).where(F.col("campaign_id").isNotNull())
     windows = store.campaign.select("campaign_id", "start_ts", "end_ts")
     inside = tagged.join(windows, "campaign_id").where(
         (F.col("ts") >= F.col("start_ts")) & (F.col("ts") < F.col("end_ts"))
@@ -73,7 +73,7 @@ def campaign_reach(store: Store) -> DataFrame:
 
 
 CAMPAIGN_REACH_SQL = """
-WITH e AS (SELECT DISTINCT event_id, customer_id, ts, action, campaign_id FROM activity WHERE campaign_id IS NOT NULL),
+WITH e AS (SELECT * FROM (SELECT * FROM activity QUALIFY ROW_NUMBER() OVER (PARTITION BY event_id ORDER BY received_ts) = 1) WHERE campaign_id IS NOT NULL),
 i AS (SELECT e.* FROM e JOIN campaign c ON e.campaign_id = c.campaign_id AND e.ts >= c.start_ts AND e.ts < c.end_ts)
 SELECT i.campaign_id, p.country, COUNT(DISTINCT i.customer_id) AS participants,
        COUNT(CASE WHEN action = 'view' THEN 1 END) AS views, COUNT(CASE WHEN action = 'click' THEN 1 END) AS clicks,
@@ -85,11 +85,9 @@ GROUP BY i.campaign_id, p.country
 
 
 def _purchases(store: Store) -> DataFrame:
-    return (
-        store.activity.where(F.col("action") == "purchase")
-        .select("event_id", "customer_id", "ts", "amount")
-        .dropDuplicates(["event_id"])
-    )
+    """Purchase events, each event id once (its first-arriving copy)."""
+    events = unique_events(store.activity.select("event_id", "received_ts", "customer_id", "ts", "action", "amount"))
+    return events.where(F.col("action") == "purchase").select("event_id", "customer_id", "ts", "amount")
 
 
 def campaign_reactivation(store: Store, gap_days: int = 90) -> DataFrame:
@@ -116,7 +114,7 @@ def campaign_reactivation(store: Store, gap_days: int = 90) -> DataFrame:
 
 
 CAMPAIGN_REACTIVATION_SQL = """
-WITH p AS (SELECT DISTINCT customer_id, ts FROM activity WHERE action = 'purchase' AND customer_id IS NOT NULL),
+WITH p AS (SELECT DISTINCT customer_id, ts FROM (SELECT * FROM activity QUALIFY ROW_NUMBER() OVER (PARTITION BY event_id ORDER BY received_ts) = 1) WHERE action = 'purchase' AND customer_id IS NOT NULL),
 g AS (SELECT customer_id, ts, LAG(ts) OVER (PARTITION BY customer_id ORDER BY ts) AS prev FROM p),
 r AS (SELECT * FROM g WHERE prev IS NOT NULL AND ts >= prev + INTERVAL 90 DAY)
 SELECT c.campaign_id, COUNT(DISTINCT r.customer_id) AS reactivated
@@ -164,8 +162,8 @@ def campaign_sales_lift(store: Store) -> DataFrame:
 
 CAMPAIGN_SALES_LIFT_SQL = """
 WITH p AS (
-  SELECT DISTINCT a.event_id, a.ts, a.amount, pt.country AS bc
-  FROM activity a LEFT JOIN patron pt ON a.customer_id = pt.customer_id
+  SELECT a.event_id, a.ts, a.amount, pt.country AS bc
+  FROM (SELECT * FROM activity QUALIFY ROW_NUMBER() OVER (PARTITION BY event_id ORDER BY received_ts) = 1) a LEFT JOIN patron pt ON a.customer_id = pt.customer_id
   WHERE a.action = 'purchase' AND a.amount IS NOT NULL),
 s AS (
   SELECT c.campaign_id,
@@ -188,9 +186,9 @@ def campaign_attribution(store: Store, days: int = 7) -> DataFrame:
     last click of the previous bucket is the only older candidate, so it is
     carried in as a seed row.
     """
-    events = unique_events(store.activity.where(F.col("customer_id").isNotNull())).select(
-        "customer_id", "ts", "action", "campaign_id", "amount"
-    )
+    events = unique_events(
+        store.activity.select("event_id", "received_ts", "customer_id", "ts", "action", "campaign_id", "amount")
+    ).where(F.col("customer_id").isNotNull())
     bucket = F.floor(F.datediff(F.to_date("ts"), F.lit("1970-01-01").cast("date")) / days).cast("long")
     clicks = events.where((F.col("action") == "click") & F.col("campaign_id").isNotNull()).select(
         "customer_id", "ts", "campaign_id", bucket.alias("bucket"), F.lit(0).alias("kind"),
@@ -230,8 +228,7 @@ def campaign_attribution(store: Store, days: int = 7) -> DataFrame:
 
 
 CAMPAIGN_ATTRIBUTION_SQL = """
-WITH e AS (SELECT DISTINCT event_id, customer_id, ts, action, campaign_id, amount FROM activity
-           WHERE customer_id IS NOT NULL),
+WITH e AS (SELECT * FROM (SELECT * FROM activity QUALIFY ROW_NUMBER() OVER (PARTITION BY event_id ORDER BY received_ts) = 1) WHERE customer_id IS NOT NULL),
 c AS (SELECT customer_id, ts, campaign_id FROM e WHERE action = 'click' AND campaign_id IS NOT NULL),
 p AS (SELECT event_id, customer_id, ts, amount FROM e WHERE action = 'purchase' AND amount IS NOT NULL),
 m AS (
@@ -246,7 +243,7 @@ FROM m WHERE rn = 1 GROUP BY campaign_id
 
 def late_activity_report(store: Store, late_after_seconds: int = 3600) -> DataFrame:
     """Per calendar day of event time: events, late arrivals and the worst delay in seconds."""
-    first = store.activity.groupBy("event_id").agg(F.min("ts").alias("ts"), F.min("received_ts").alias("received_ts"))
+    first = unique_events(store.activity.select("event_id", "received_ts", "ts"))
     delay = F.timestamp_diff("MICROSECOND", F.col("ts"), F.col("received_ts"))
     return first.groupBy(F.to_date("ts").alias("day")).agg(
         F.count(F.lit(1)).alias("events"),
@@ -256,7 +253,7 @@ def late_activity_report(store: Store, late_after_seconds: int = 3600) -> DataFr
 
 
 LATE_ACTIVITY_REPORT_SQL = """
-WITH f AS (SELECT event_id, MIN(ts) AS ts, MIN(received_ts) AS r FROM activity GROUP BY event_id)
+WITH f AS (SELECT event_id, ts, received_ts AS r FROM (SELECT * FROM activity QUALIFY ROW_NUMBER() OVER (PARTITION BY event_id ORDER BY received_ts) = 1))
 SELECT CAST(ts AS DATE) AS day, COUNT(*) AS events,
        COUNT(CASE WHEN date_diff('microsecond', ts, r) > 3600000000 THEN 1 END) AS late_events,
        CAST(floor(MAX(date_diff('microsecond', ts, r)) / 1000000) AS BIGINT) AS max_delay_seconds
@@ -296,7 +293,7 @@ def activity_props(store: Store) -> DataFrame:
 
 
 ACTIVITY_PROPS_EXTRACT_SQL = """
-WITH f AS (SELECT event_id, arg_min(props, received_ts) AS props FROM activity GROUP BY event_id),
+WITH f AS (SELECT event_id, props FROM (SELECT * FROM activity QUALIFY ROW_NUMBER() OVER (PARTITION BY event_id ORDER BY received_ts) = 1)),
 s AS (SELECT event_id, props,
              CASE WHEN props IS NULL THEN 'missing'
                   WHEN NOT json_valid(props) OR json_type(props) <> 'OBJECT' THEN 'invalid'

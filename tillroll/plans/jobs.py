@@ -8,6 +8,9 @@ something (curated tables, exports, profiles, repaired tables) write under
 
 from __future__ import annotations
 
+import hashlib
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,6 +22,9 @@ from tillroll.session import output_dir
 from tillroll.sources import curated
 from tillroll.sources.sinks import export_result as export_to, read_back, write_table
 from tillroll.sources.store import load_store
+from tillroll.streaming import activity as activity_stream
+from tillroll.streaming import upsert
+from tillroll.streaming.common import table_files, table_stream
 
 
 def _store(spark: SparkSession, data_dir: str):
@@ -403,3 +409,46 @@ def approx_invoice_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_heavy_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
     return approx.heavy_tracks(_store(spark, data_dir))
+
+
+# Streams ------------------------------------------------------------------------------------
+
+
+def _stream_base(spark: SparkSession, name: str, data_dir: str) -> str:
+    """Stable output folder of a streaming job for one input folder, so a rerun resumes it."""
+    digest = hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:12]
+    return f"{output_dir(spark, name)}/{digest}"
+
+
+def _activity_source(spark: SparkSession, data_dir: str) -> DataFrame:
+    return table_stream(spark, table_files(data_dir, "activity"), "activity", files_per_trigger=1)
+
+
+def activity_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exactly-once event table from the activity feed read as a stream."""
+    base = _stream_base(spark, "activity_stream_ingest", data_dir)
+    return activity_stream.ingest_activity(spark, _activity_source(spark, data_dir), base)
+
+
+def live_campaign_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    base = _stream_base(spark, "live_campaign_funnel", data_dir)
+    return activity_stream.live_campaign_funnel(spark, _activity_source(spark, data_dir), base)
+
+
+def hourly_purchase_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    base = _stream_base(spark, "hourly_purchase_stream", data_dir)
+    return activity_stream.hourly_purchase_stream(spark, _activity_source(spark, data_dir), base)
+
+
+def customer_sessions_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    base = _stream_base(spark, "customer_sessions_stream", data_dir)
+    return activity_stream.customer_sessions_stream(
+        spark, _activity_source(spark, data_dir), base, gap_minutes=P.SESSION_GAP_MINUTES
+    )
+
+
+def daily_revenue_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily sales table kept current by merging the invoice stream batch by batch."""
+    base = _stream_base(spark, "daily_revenue_upsert", data_dir)
+    source = table_stream(spark, table_files(data_dir, "invoice"), "invoice", files_per_trigger=1)
+    return upsert.daily_revenue_upsert(spark, source, base)
