@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.operators import (
-    approx, baskets, campaigns, customers, graph, quality, retention, sales, staff, trends,
+    approx, baskets, campaigns, customers, graph, models, quality, retention, sales, staff, trends,
 )
 from tillroll.plans import params as P
 from tillroll.session import output_dir
@@ -452,3 +452,29 @@ def daily_revenue_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     base = _stream_base(spark, "daily_revenue_upsert", data_dir)
     source = table_stream(spark, table_files(data_dir, "invoice"), "invoice", files_per_trigger=1)
     return upsert.daily_revenue_upsert(spark, source, base)
+
+
+# Models -------------------------------------------------------------------------------------
+
+
+def clv_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
+    return models.clv_prediction(_store(spark, data_dir))
+
+
+def churn_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    return models.churn_risk_model(_store(spark, data_dir))
+
+
+def track_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    return models.track_recommendations(_store(spark, data_dir))
+
+
+def customer_segments_kmeans(spark: SparkSession, data_dir: str) -> DataFrame:
+    return models.customer_segments_kmeans(_store(spark, data_dir))
+
+
+def analysis_suite_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run every store analysis and write each result to its own CSV folder."""
+    from tillroll.plans.suite import analysis_suite_run as run_suite
+
+    return run_suite(spark, data_dir)
