@@ -13,15 +13,20 @@ _local_dirs: dict[int, str] = {}
 _lock = threading.Lock()
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_name: str = "tillroll") -> SparkSession:
+def build_session(
+    master: str = "local[*]", shuffle_partitions: int = 8, app_name: str = "tillroll", driver_memory: str | None = None
+) -> SparkSession:
     """Return a session configured the way the analyses expect.
 
     AQE stays on so joins can switch to broadcast only when the runtime size of
     a side is below the threshold, skewed join partitions are split, and small
     shuffle partitions are coalesced.  The UI is off.
     """
+    builder = SparkSession.builder
+    if driver_memory:
+        builder = builder.config("spark.driver.memory", driver_memory)
     return (
-        SparkSession.builder.master(master)
+        builder.master(master)
         .appName(app_name)
         .config("spark.ui.enabled", "false")
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
