@@ -94,3 +94,30 @@ def test_segments_cover_buyers_once(store):
 
 def test_duckdb_is_importable():
     assert duckdb.__version__
+
+
+def test_two_pass_recommendations_equal_brute_force(spark):
+    small = load_store(spark, data_dir("sf0.001"))
+    interactions = models.purchase_matrix(small)
+    fitted = models.fit_recommender(interactions)
+    model, users, items = fitted
+    got = models.recommend_unbought(fitted, interactions, 5)
+    u = {r.user: r.customer_id for r in users.collect()}
+    i = {r.item: r.track_id for r in items.collect()}
+    uf = {u[r.id]: r.features for r in model.userFactors.collect()}
+    itf = {i[r.id]: r.features for r in model.itemFactors.collect()}
+    bought = {}
+    for r in interactions.collect():
+        bought.setdefault(r.customer_id, set()).add(r.track_id)
+    picked = {}
+    for r in got.collect():
+        picked.setdefault(r.customer_id, []).append((r.rank, r.track_id, r.score))
+    for cust, vec in uf.items():
+        scores = sorted(
+            ((sum(a * b for a, b in zip(vec, f)), t) for t, f in itf.items() if t not in bought.get(cust, set())),
+            key=lambda x: (-x[0], x[1]),
+        )
+        mine = sorted(picked[cust])
+        assert len(mine) == 5
+        for (_, track, score), (want_score, want_track) in zip(mine, scores[:5]):
+            assert track == want_track or abs(score - want_score) < 1e-5
