@@ -133,7 +133,7 @@ def global_position(df: DataFrame, order: list[Column], name: str = "position")
         ).alias("_offset"),
     )
     return (
-        sorted_rows.join(F.broadcast(offsets), "_pid")
+        sorted_rows.join(offsets, "_pid")
         .withColumn(name, F.col("_offset") + F.col("_local") + 1)
         .drop("_pid", "_local", "_offset")
     )

@@ -143,7 +143,7 @@ def multi_genre_customers(store: Store, min_genres: int = 3) -> DataFrame:
     customer_genres = (
         _customer_track_quantities(store)
         .join(store.track.select("track_id", "genre_id"), "track_id")
-        .join(F.broadcast(genres), "genre_id")
+        .join(genres, "genre_id")
         .select("customer_id", "genre_name")
         .distinct()
     )

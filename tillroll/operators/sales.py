@@ -36,7 +36,7 @@ def genre_rank(store: Store, country: str = "USA") -> DataFrame:
     per_track = quantity_by_track(lines_of(store, _country_invoices(store, country)))
     per_genre = (
         priced_tracks(per_track, store, "genre_id")
-        .join(F.broadcast(store.genre), "genre_id", "left")
+        .join(store.genre, "genre_id", "left")
         .groupBy("genre_id", "name")
         .agg(F.sum("revenue").alias("revenue"))
     )
@@ -70,7 +70,7 @@ def _track_names(store: Store) -> DataFrame:
         store.track.select("track_id", F.col("name").alias("track_name"), "album_id", "genre_id")
         .join(albums, "album_id", "left")
         .join(artists, "artist_id", "left")
-        .join(F.broadcast(genres), "genre_id", "left")
+        .join(genres, "genre_id", "left")
     )
 
 
@@ -160,7 +160,7 @@ def genre_share_with_artists(store: Store, country: str = "USA") -> DataFrame:
     genres = store.genre.select("genre_id", F.col("name").alias("genre_name"))
     per_genre = (
         priced_tracks(per_track, store, "genre_id")
-        .join(F.broadcast(genres), "genre_id")
+        .join(genres, "genre_id")
         .groupBy("genre_id", "genre_name")
         .agg(F.sum("revenue").alias("revenue"))
         .withColumn("rk", F.dense_rank().over(Window.orderBy(F.desc_nulls_last("revenue"))).cast("long"))
@@ -218,7 +218,7 @@ def albums_to_promote(store: Store, country: str = "USA", n: int = 3) -> DataFra
     per_track = quantity_by_track(lines_of(store, _country_invoices(store, country)))
     genre_revenue = (
         priced_tracks(per_track, store, "genre_id")
-        .join(F.broadcast(store.genre), "genre_id", "left")
+        .join(store.genre, "genre_id", "left")
         .groupBy("genre_id", "name")
         .agg(F.sum("revenue").alias("revenue"))
         .withColumn("rk", F.dense_rank().over(Window.orderBy(F.desc_nulls_last("revenue"))))
@@ -228,7 +228,7 @@ def albums_to_promote(store: Store, country: str = "USA", n: int = 3) -> DataFra
     )
     tracks = store.track.select("track_id", "genre_id", "album_id")
     candidates = (
-        tracks.join(F.broadcast(top), tracks["genre_id"].eqNullSafe(top["top_genre_id"]))
+        tracks.join(top, tracks["genre_id"].eqNullSafe(top["top_genre_id"]))
         .join(store.album.select("album_id", F.col("title").alias("album_name")), "album_id", "left")
         .select(F.col("top_genre_id").alias("genre_id"), "genre_name", "album_name")
         .distinct()
@@ -281,7 +281,7 @@ def genre_sales_outside(store: Store, country: str = "USA") -> DataFrame:
     per_track = quantity_by_track(lines_of(store, invoices))
     return (
         priced_tracks(per_track, store, "genre_id")
-        .join(F.broadcast(store.genre), "genre_id", "left")
+        .join(store.genre, "genre_id", "left")
         .groupBy("genre_id", "name")
         .agg(F.sum("revenue").alias("revenue"))
         .select("genre_id", "name", as_double("revenue").alias("total_revenue_for_genre"))
@@ -479,7 +479,9 @@ def top_per_location(store: Store) -> DataFrame:
     """Best-selling genre and track per billing country by line revenue, ties kept.
 
     Lines need an existing invoice and track.  Quantities are summed per
-    (country, track) first, so the ranking windows only see aggregates.
+    (country, track) first; the best revenue per country is a grouped max
+    (one small row per country) joined back, so no task has to hold all of a
+    large country's items.
     """
     per_country_track = (
         store.invoice_line.select("invoice_id", "track_id", "quantity")
@@ -497,14 +499,20 @@ def top_per_location(store: Store) -> DataFrame:
         priced.where(F.col("genre_id").isNotNull())
         .groupBy("billing_country", F.col("genre_id").alias("item_id"))
         .agg(F.sum("revenue").alias("revenue"))
-        .join(F.broadcast(genres), "item_id", "left")
+        .join(genres, "item_id", "left")
         .select(F.lit("genre").alias("dim"), "billing_country", "item_id", "item_name", "revenue")
     )
     items = by_track.unionByName(by_genre)
-    best = F.max("revenue").over(Window.partitionBy("dim", "billing_country"))
+    best = items.groupBy("dim", "billing_country").agg(F.max("revenue").alias("best")).withColumnRenamed(
+        "billing_country", "best_country"
+    ).withColumnRenamed("dim", "best_dim")
     return (
-        items.withColumn("best", best)
-        .where(F.col("revenue") == F.col("best"))
+        items.join(
+            best,
+            (items["dim"] == best["best_dim"])
+            & items["billing_country"].eqNullSafe(best["best_country"])
+            & (items["revenue"] == best["best"]),
+        )
         .select("dim", "billing_country", "item_id", "item_name", as_double("revenue").alias("revenue"))
     )
 
