@@ -732,3 +732,45 @@ SELECT t.genre_id, COUNT(*) AS tracks, COUNT(CASE WHEN s.track_id IS NULL THEN 1
 FROM track t LEFT JOIN s ON t.track_id = s.track_id
 GROUP BY t.genre_id
 """
+
+
+VIDEO_MEDIA_TYPE = 3
+
+
+def media_type_sales(store: Store) -> DataFrame:
+    """Line revenue, units and lines of audio versus video tracks per billing country.
+
+    Video is media type 3.  ``revenue_share_pct`` is the kind's share of the
+    country's line revenue.  Lines need an existing invoice and track and are
+    summed per (country, track) before the catalogue join.
+    """
+    per_track = (
+        store.invoice_line.select("invoice_id", "track_id", "quantity")
+        .join(store.invoice.select("invoice_id", "billing_country"), "invoice_id")
+        .groupBy("billing_country", "track_id")
+        .agg(F.sum("quantity").alias("qty"), F.count(F.lit(1)).alias("lines"))
+    )
+    kind = F.when(F.col("media_type_id") == VIDEO_MEDIA_TYPE, "video").otherwise("audio")
+    per_kind = (
+        priced_tracks(per_track, store, "media_type_id")
+        .groupBy("billing_country", kind.alias("kind"))
+        .agg(F.sum("revenue").alias("revenue"), F.sum("qty").alias("units"), F.sum("lines").alias("lines"))
+    )
+    country_total = F.sum("revenue").over(Window.partitionBy("billing_country"))
+    return per_kind.select(
+        "billing_country", "kind", as_double("revenue").alias("revenue"), "units",
+        F.col("lines").cast("long").alias("lines"),
+        percent(F.col("revenue"), country_total).alias("revenue_share_pct"),
+    )
+
+
+MEDIA_TYPE_SALES_SQL = """
+WITH l AS (
+  SELECT i.billing_country, CASE WHEN t.media_type_id = 3 THEN 'video' ELSE 'audio' END AS kind,
+         t.unit_price * il.quantity AS v, il.quantity
+  FROM invoice_line il JOIN invoice i ON il.invoice_id = i.invoice_id JOIN track t ON il.track_id = t.track_id)
+SELECT billing_country, kind, CAST(SUM(v) AS DOUBLE) AS revenue, SUM(quantity) AS units, COUNT(*) AS lines,
+       CAST(SUM(v) AS DOUBLE) / NULLIF(CAST(SUM(SUM(v)) OVER (PARTITION BY billing_country) AS DOUBLE), 0) * 100
+         AS revenue_share_pct
+FROM l GROUP BY billing_country, kind
+"""

@@ -176,6 +176,14 @@ def unsold_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales.unsold_tracks(_store(spark, data_dir))
 
 
+def media_type_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sales.media_type_sales(_store(spark, data_dir))
+
+
+def back_dated_invoices(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.back_dated_invoices(_store(spark, data_dir))
+
+
 # Customers ----------------------------------------------------------------------------------
 
 
