@@ -360,25 +360,31 @@ GROUP BY i.billing_country
 """
 
 
-def top_sellers(store: Store, n: int = 10) -> DataFrame:
+def top_sellers(
+    store: Store, n: int = 10, dims: tuple[str, ...] = ("track", "album", "artist", "genre"), country: str | None = None
+) -> DataFrame:
     """Top ``n`` tracks, albums, artists and genres by line revenue, ties by id.
 
-    Covers every line whose track exists, with or without an invoice.  Items
-    are ids, never names; lines whose item is NULL or unknown are skipped for
-    that dimension.
+    Covers every line whose track exists, with or without an invoice, unless
+    ``country`` limits it to lines billed to that country.  Items are ids,
+    never names; lines whose item is NULL or unknown are skipped for that
+    dimension.
     """
+    lines = store.invoice_line if country is None else lines_of(store, _country_invoices(store, country))
     per_track = (
-        priced_tracks(quantity_by_track(store.invoice_line), store, "album_id", "genre_id")
+        priced_tracks(quantity_by_track(lines), store, "album_id", "genre_id")
         .join(store.album.select("album_id", "artist_id"), "album_id", "left")
     )
-    dims = {
+    catalog = {
         "track": (store.track.select(F.col("track_id").alias("item_id"), F.col("name").alias("item_name")), "track_id"),
         "album": (store.album.select(F.col("album_id").alias("item_id"), F.col("title").alias("item_name")), "album_id"),
         "artist": (store.artist.select(F.col("artist_id").alias("item_id"), F.col("name").alias("item_name")), "artist_id"),
         "genre": (store.genre.select(F.col("genre_id").alias("item_id"), F.col("name").alias("item_name")), "genre_id"),
     }
     parts = []
-    for dim, (names, key) in dims.items():
+    for dim, (names, key) in catalog.items():
+        if dim not in dims:
+            continue
         revenue = per_track.groupBy(F.col(key).alias("item_id")).agg(F.sum("revenue").alias("revenue"))
         order = (F.desc_nulls_last("revenue"), F.asc("item_id"))
         top = revenue.join(names, "item_id").orderBy(*order).limit(n)
@@ -475,45 +481,53 @@ FROM s
 """
 
 
-def top_per_location(store: Store) -> DataFrame:
-    """Best-selling genre and track per billing country by line revenue, ties kept.
+def top_per_location(
+    store: Store, dims: tuple[str, ...] = ("genre", "track"), location: str = "billing_country", n: int = 1
+) -> DataFrame:
+    """Best-selling items per billing location by line revenue, ties kept.
 
-    Lines need an existing invoice and track.  Quantities are summed per
-    (country, track) first; the best revenue per country is a grouped max
-    (one small row per country) joined back, so no task has to hold all of a
-    large country's items.
+    ``dims`` are among 'track', 'album', 'artist' and 'genre'; ``location`` is
+    an invoice column (billing country, state or city), NULL being a value.
+    Items ranked within the top ``n`` (with gaps after ties) are kept.  Lines
+    need an existing invoice and track and are summed per (location, track)
+    first; the ranking filter lets Spark keep only the top rows of each
+    location in every partition before the shuffle, so a large location
+    never lands whole in one task.
     """
-    per_country_track = (
+    per_location_track = (
         store.invoice_line.select("invoice_id", "track_id", "quantity")
-        .join(store.invoice.select("invoice_id", "billing_country"), "invoice_id")
-        .groupBy("billing_country", "track_id")
+        .join(store.invoice.select("invoice_id", F.col(location).alias("loc")), "invoice_id")
+        .groupBy("loc", "track_id")
         .agg(F.sum("quantity").alias("qty"))
     )
-    priced = priced_tracks(per_country_track, store, "genre_id", F.col("name").alias("track_name"))
-    by_track = priced.select(
-        F.lit("track").alias("dim"), "billing_country", F.col("track_id").alias("item_id"),
-        F.col("track_name").alias("item_name"), "revenue",
+    priced = priced_tracks(per_location_track, store, "album_id", "genre_id").join(
+        store.album.select("album_id", "artist_id"), "album_id", "left"
     )
-    genres = store.genre.select(F.col("genre_id").alias("item_id"), F.col("name").alias("item_name"))
-    by_genre = (
-        priced.where(F.col("genre_id").isNotNull())
-        .groupBy("billing_country", F.col("genre_id").alias("item_id"))
-        .agg(F.sum("revenue").alias("revenue"))
-        .join(genres, "item_id", "left")
-        .select(F.lit("genre").alias("dim"), "billing_country", "item_id", "item_name", "revenue")
-    )
-    items = by_track.unionByName(by_genre)
-    best = items.groupBy("dim", "billing_country").agg(F.max("revenue").alias("best")).withColumnRenamed(
-        "billing_country", "best_country"
-    ).withColumnRenamed("dim", "best_dim")
-    return (
-        items.join(
-            best,
-            (items["dim"] == best["best_dim"])
-            & items["billing_country"].eqNullSafe(best["best_country"])
-            & (items["revenue"] == best["best"]),
+    names = {
+        "track": store.track.select(F.col("track_id").alias("item_id"), F.col("name").alias("item_name")),
+        "album": store.album.select(F.col("album_id").alias("item_id"), F.col("title").alias("item_name")),
+        "artist": store.artist.select(F.col("artist_id").alias("item_id"), F.col("name").alias("item_name")),
+        "genre": store.genre.select(F.col("genre_id").alias("item_id"), F.col("name").alias("item_name")),
+    }
+    keys = {"track": "track_id", "album": "album_id", "artist": "artist_id", "genre": "genre_id"}
+    parts = []
+    for dim in dims:
+        per_item = (
+            priced.where(F.col(keys[dim]).isNotNull())
+            .groupBy("loc", F.col(keys[dim]).alias("item_id"))
+            .agg(F.sum("revenue").alias("revenue"))
+            .join(names[dim], "item_id", "left")
+            .select(F.lit(dim).alias("dim"), "loc", "item_id", "item_name", "revenue")
         )
-        .select("dim", "billing_country", "item_id", "item_name", as_double("revenue").alias("revenue"))
+        parts.append(per_item)
+    items = parts[0]
+    for part in parts[1:]:
+        items = items.unionByName(part)
+    ranked = items.where(F.col("revenue").isNotNull()).withColumn(
+        "rnk", F.rank().over(Window.partitionBy("dim", "loc").orderBy(F.desc("revenue")))
+    )
+    return ranked.where(F.col("rnk") <= n).select(
+        "dim", F.col("loc").alias(location), "item_id", "item_name", as_double("revenue").alias("revenue")
     )
 
 
