@@ -41,3 +41,9 @@ def ts_literal(value: str | datetime) -> Column:
 def in_window(ts: Column | str, window: tuple[str, str]) -> Column:
     """``ts`` between the two bounds of ``window``, both inclusive."""
     return _col(ts).between(ts_literal(window[0]), ts_literal(window[1]))
+
+
+def hour_start(ts: Column | str) -> Column:
+    """``ts`` truncated to the hour, computed on the wall-clock fields so no time zone is involved."""
+    t = _col(ts)
+    return F.make_timestamp_ntz(F.year(t), F.month(t), F.dayofmonth(t), F.hour(t), F.lit(0), F.lit(0))
