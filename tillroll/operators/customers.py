@@ -53,9 +53,12 @@ def _customer_track_quantities(store: Store) -> DataFrame:
     """(customer_id, track_id, qty) over invoices and their lines.
 
     An invoice with no lines contributes a row with NULL track and quantity,
-    as a left join of invoices to lines would.
+    as a left join of invoices to lines would.  Lines are summed per
+    (invoice, track) first: the preserved side of the outer join is the
+    invoice, so a line-heavy invoice could not be split by skew handling,
+    but after the pre-aggregation it carries at most one row per track.
     """
-    lines = store.invoice_line.select("invoice_id", "track_id", "quantity")
+    lines = store.invoice_line.groupBy("invoice_id", "track_id").agg(F.sum("quantity").alias("quantity"))
     return (
         store.invoice.select("invoice_id", "customer_id")
         .where(F.col("customer_id").isNotNull())
@@ -197,10 +200,15 @@ GROUP BY i.customer_id, p.first_name || ' ' || p.last_name, i.billing_country, i
 
 
 def customer_distinct_tracks(store: Store) -> DataFrame:
-    """Distinct tracks bought per invoice customer id (NULL id included; 0 without lines)."""
+    """Distinct tracks bought per invoice customer id (NULL id included; 0 without lines).
+
+    (invoice, track) pairs are made distinct before the outer join, so a
+    line-heavy invoice is reduced to its distinct tracks first.
+    """
+    pairs = store.invoice_line.select("invoice_id", "track_id").distinct()
     return (
         store.invoice.select("invoice_id", "customer_id")
-        .join(store.invoice_line.select("invoice_id", "track_id"), "invoice_id", "left")
+        .join(pairs, "invoice_id", "left")
         .groupBy("customer_id")
         .agg(F.count_distinct("track_id").alias("num_of_tracks_per_customer"))
     )
