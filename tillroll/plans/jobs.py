@@ -35,8 +35,16 @@ def _store(spark: SparkSession, data_dir: str):
 
 
 def store_table_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Curate all ten tables (quarantining bad rows) and report counts per table."""
-    return curated.load_curated(spark, _store(spark, data_dir), output_dir(spark, "store_table_load"))
+    """Curate all ten tables (quarantining bad rows) and report counts per table.
+
+    Invoices and lines are bucketed by invoice id into as many buckets as
+    the session has shuffle partitions, so later joins on invoice id through
+    ``curated.load_curated_store`` skip the shuffle.
+    """
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return curated.load_curated(
+        spark, _store(spark, data_dir), output_dir(spark, "store_table_load"), buckets=buckets
+    )
 
 
 def data_quality_audit(spark: SparkSession, data_dir: str) -> DataFrame:
