@@ -266,13 +266,17 @@ def _buyer_facts(store: Store) -> DataFrame:
 
 
 def frequency_value_correlation(store: Store) -> DataFrame:
-    """Pearson correlation of invoice count and mean invoice total over customers."""
+    """Pearson correlation of invoice count and mean invoice total over customers.
+
+    Rounded to 12 decimal places: beyond that the value depends on the order
+    in which partitions are summed.
+    """
     facts = _buyer_facts(store).select(
         F.col("num_invoices").cast("double").alias("x"), ratio("spend", "num_invoices").alias("y")
     )
     return facts.agg(
         F.when(
-            (F.count(F.lit(1)) >= 2) & (F.var_pop("x") > 0) & (F.var_pop("y") > 0), F.corr("x", "y")
+            (F.count(F.lit(1)) >= 2) & (F.var_pop("x") > 0) & (F.var_pop("y") > 0), F.round(F.corr("x", "y"), 12)
         ).alias("correlation")
     )
 
@@ -281,7 +285,7 @@ FREQUENCY_VALUE_CORRELATION_SQL = """
 WITH c AS (
   SELECT CAST(COUNT(*) AS DOUBLE) AS x, CAST(SUM(total) AS DOUBLE) / COUNT(*) AS y
   FROM invoice WHERE customer_id IS NOT NULL GROUP BY customer_id)
-SELECT CASE WHEN COUNT(*) >= 2 AND var_pop(x) > 0 AND var_pop(y) > 0 THEN corr(x, y) END AS correlation FROM c
+SELECT CASE WHEN COUNT(*) >= 2 AND var_pop(x) > 0 AND var_pop(y) > 0 THEN round(corr(x, y), 12) END AS correlation FROM c
 """
 
 
