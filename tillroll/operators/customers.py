@@ -71,7 +71,7 @@ def _customer_track_quantities(store: Store) -> DataFrame:
 def top_customers_per_country(store: Store, n: int = 5) -> DataFrame:
     """Top ``n`` customer names per residence country by line revenue, ties kept.
 
-    As the original analysis ranks them: namesakes in one country merge,
+    As the classic report ranks them: namesakes in one country merge,
     non-buyers keep NULL revenue and rank last, and ranks have gaps after
     ties, so a country can return more than ``n`` rows.
     """
@@ -112,7 +112,7 @@ SELECT country, first_name, last_name FROM k WHERE rnk <= 5
 def customer_track_quantities(store: Store) -> DataFrame:
     """Quantity per customer name and track name, every pair, descending.
 
-    What the original top-track-per-customer query actually returns: names
+    What the classic top-track-per-customer report actually returns: names
     are the keys, so namesakes and same-named tracks merge; customers with no
     invoice or only line-less invoices give a NULL track name.
     """
@@ -290,7 +290,7 @@ SELECT CASE WHEN COUNT(*) >= 2 AND var_pop(x) > 0 AND var_pop(y) > 0 THEN round(
 
 
 def tenure_segments(store: Store) -> DataFrame:
-    """Long-term versus short-term customers, computed as the original analysis does.
+    """Long-term versus short-term customers, computed as the classic report does.
 
     Only invoices with lines count.  Tenure is whole months from the first to
     the last such invoice; spend sums the header total once per line (header

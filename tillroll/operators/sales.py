@@ -6,7 +6,7 @@ invoice lines.  Line revenue is always aggregated per track first and priced
 afterwards, so the lines-to-catalogue join carries one row per track instead
 of one per line, and partial aggregation absorbs best-selling tracks.
 
-Operators named after the original analysis script keep its quirks (names
+Operators that reproduce a classic report keep its definitions (names
 used as keys, header totals repeated once per line); each says so.  The
 corrected forms group by id and never repeat a header total.
 """
@@ -77,7 +77,7 @@ def _track_names(store: Store) -> DataFrame:
 def top_tracks(store: Store, country: str = "USA", n: int = 10) -> DataFrame:
     """Top ``n`` (track, artist, genre) name combinations sold to ``country``.
 
-    Kept as the original analysis orders them: the score of a combination is
+    Ordered as the classic report orders them: the score of a combination is
     the invoice header total summed once per line row, so an invoice with many
     lines counts many times.  Same-named tracks merge.  Ties go to the names in
     ascending order, NULL first.
@@ -152,7 +152,7 @@ def genre_share_with_artists(store: Store, country: str = "USA") -> DataFrame:
     places; the two measures need not reconcile.  ``rk`` is the dense rank of
     the unrounded revenue.  Each genre is then repeated once per distinct
     artist name owning an album with any catalogue track of the genre, sold
-    or not, as the original analysis lists them.
+    or not, as the classic report lists them.
     """
     invoices = _country_invoices(store, country)
     denominator = invoices.select(F.sum("total")).scalar()
@@ -207,7 +207,7 @@ FROM rev CROSS JOIN den JOIN arts ON arts.genre_id = rev.genre_id
 
 
 def albums_to_promote(store: Store, country: str = "USA", n: int = 3) -> DataFrame:
-    """Albums to promote in ``country``, chosen the way the original analysis does.
+    """Albums to promote in ``country``, chosen the way the classic report does.
 
     Top genres are the rank-1 groups of ``genre_rank``.  Every album title
     carrying a catalogue track of a top genre is a candidate; candidates are
@@ -335,7 +335,7 @@ FROM invoice GROUP BY billing_country
 def country_purchase_summary(store: Store) -> DataFrame:
     """Per billing country: customers, line-weighted mean invoice total, line count.
 
-    As the original analysis computes it: each invoice is paired with each of
+    As the classic report computes it: each invoice is paired with each of
     its lines, so its total weighs as many times as it has lines (at least
     once).  Lines are counted per invoice first, so no line is ever joined.
     """

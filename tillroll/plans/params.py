@@ -1,7 +1,6 @@
 """Standard parameters of the store analyses.
 
-These are the values the original analysis script hard-codes: the home
-market, the two churn windows (bounds inclusive, midnight), the inactivity
+These are the values the classic reports use: the home market, the two churn windows (bounds inclusive, midnight), the inactivity
 horizon and the thresholds.
 """
 
