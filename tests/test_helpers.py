@@ -79,7 +79,8 @@ def test_rounded_percent_is_exact_half_up(spark):
 
 
 def test_normalize_text_ignores_case_spacing_and_unicode_form(spark):
-    variants = ["Zoë  Quinn", " zoë quinn ", "ZOË\tQUINN", None]
+    # A made-up name written three ways; the first uses the decomposed form of "e" with diaeresis.
+    variants = ["Zoe\u0308  Quinn", " zo\u00eb quinn ", "ZO\u00cb\tQUINN", None]
     df = spark.createDataFrame([(v,) for v in variants], "s string")
     got = [r.n for r in df.select(normalize_text("s").alias("n")).collect()]
     assert got[:3] == ["zoë quinn"] * 3 and got[3] is None
