@@ -32,3 +32,15 @@ def test_rerun_replaces_outputs(spark):
     first = {r.table_name: r.rows_written for r in curated.load_curated(spark, load_store(spark, STORE), out).collect()}
     second = {r.table_name: r.rows_written for r in curated.load_curated(spark, load_store(spark, STORE), out).collect()}
     assert first == second
+
+
+def test_loading_fails_on_a_schema_mismatch(spark):
+    import pytest
+
+    from tillroll.sources.store import SchemaMismatch, conform, read_table
+
+    genre = read_table(spark, STORE, "genre")
+    with pytest.raises(SchemaMismatch, match="genre_id is string"):
+        conform(genre.withColumn("genre_id", F.col("genre_id").cast("string")), "genre")
+    with pytest.raises(SchemaMismatch, match="missing column name"):
+        conform(genre.drop("name"), "genre")

@@ -121,3 +121,14 @@ def test_two_pass_recommendations_equal_brute_force(spark):
         assert len(mine) == 5
         for (_, track, score), (want_score, want_track) in zip(mine, scores[:5]):
             assert track == want_track or abs(score - want_score) < 1e-5
+
+
+def test_recommender_maps_ids_beyond_int_range(spark):
+    small = load_store(spark, data_dir("sf0.001"))
+    shifted = models.purchase_matrix(small).select(
+        (F.col("customer_id") + 2**40).alias("customer_id"), (F.col("track_id") + 2**41).alias("track_id"), "strength"
+    )
+    recs = models.recommend_unbought(models.fit_recommender(shifted), shifted, 3)
+    assert recs.join(shifted, ["customer_id", "track_id"]).count() == 0
+    assert recs.where((F.col("customer_id") < 2**40) | (F.col("track_id") < 2**41)).count() == 0
+    assert recs.select("customer_id").distinct().count() == shifted.select("customer_id").distinct().count()
