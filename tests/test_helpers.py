@@ -84,3 +84,14 @@ def test_normalize_text_ignores_case_spacing_and_unicode_form(spark):
     df = spark.createDataFrame([(v,) for v in variants], "s string")
     got = [r.n for r in df.select(normalize_text("s").alias("n")).collect()]
     assert got[:3] == ["zoë quinn"] * 3 and got[3] is None
+
+
+def test_rank_by_matches_sql_rank(spark):
+    from tillroll.operators.common import rank_by
+
+    rng = random.Random(5)
+    rows = [Row(id=i, v=None if rng.random() < 0.1 else float(rng.randint(0, 30))) for i in range(200)]
+    df = spark.createDataFrame(rows, "id long, v double")
+    got = {r.id: r.rank for r in rank_by(df, "v").collect()}
+    want = {r.id: r.rk for r in df.select("id", F.rank().over(Window.orderBy(F.desc_nulls_last("v"))).alias("rk")).collect()}
+    assert got == want

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.money import as_double, percent, ratio
-from tillroll.operators.common import bucketed_scan
+from tillroll.operators.common import bucketed_scan, rank_by
 from tillroll.sources.store import Store
 
 
@@ -154,10 +154,13 @@ def campaign_sales_lift(store: Store) -> DataFrame:
         F.coalesce("before", F.lit(0)).alias("before"),
     )
     change = percent(F.col("during") - F.col("before"), F.col("before"))
-    return per_campaign.select(
+    lifts = per_campaign.select(
         "campaign_id", as_double("during").alias("sales_during"), as_double("before").alias("sales_before"),
         change.alias("pct_change"),
-    ).withColumn("rank", F.rank().over(Window.orderBy(F.desc_nulls_last("pct_change"))).cast("long"))
+    )
+    return rank_by(lifts, "pct_change").select(
+        "campaign_id", "sales_during", "sales_before", "pct_change", F.col("rank").cast("long")
+    )
 
 
 CAMPAIGN_SALES_LIFT_SQL = """

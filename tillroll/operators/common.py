@@ -137,3 +137,16 @@ def global_position(df: DataFrame, order: list[Column], name: str = "position")
         .withColumn(name, F.col("_offset") + F.col("_local") + 1)
         .drop("_pid", "_local", "_offset")
     )
+
+
+def rank_by(df: DataFrame, value: str, name: str = "rank", descending: bool = True) -> DataFrame:
+    """SQL ``RANK()`` of ``value`` over the whole frame (gaps after ties, NULL last), in parallel.
+
+    A row's rank is the smallest sorted position among rows with the same
+    value; positions come from ``global_position``, so no single task sees
+    every row the way an unpartitioned window would.
+    """
+    order = F.desc_nulls_last(value) if descending else F.asc_nulls_last(value)
+    positions = global_position(df.select(value), [order], "_p")
+    first = positions.groupBy(value).agg(F.min("_p").alias(name)).withColumnRenamed(value, "_v")
+    return df.join(first, df[value].eqNullSafe(first["_v"])).drop("_v")
