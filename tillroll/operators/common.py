@@ -144,8 +144,14 @@ def rank_by(df: DataFrame, value: str, name: str = "rank", descending: bool = Tr
 
     A row's rank is the smallest sorted position among rows with the same
     value; positions come from ``global_position``, so no single task sees
-    every row the way an unpartitioned window would.
+    every row the way an unpartitioned window would.  The input is
+    checkpointed first, so its plan runs once for the sort, the sample of
+    range bounds and the final join.
     """
+    from tillroll.session import checkpoint_dir
+
+    checkpoint_dir(df.sparkSession)
+    df = df.checkpoint(eager=True)
     order = F.desc_nulls_last(value) if descending else F.asc_nulls_last(value)
     positions = global_position(df.select(value), [order], "_p")
     first = positions.groupBy(value).agg(F.min("_p").alias(name)).withColumnRenamed(value, "_v")
