@@ -371,6 +371,10 @@ def support_rep_portfolio(spark: SparkSession, data_dir: str) -> DataFrame:
     return staff.support_rep_portfolio(_store(spark, data_dir))
 
 
+def agent_customer_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    return staff.agent_customer_overlap(_store(spark, data_dir))
+
+
 def management_chain(spark: SparkSession, data_dir: str) -> DataFrame:
     return staff.management_chain(_store(spark, data_dir))
 
