@@ -18,7 +18,7 @@ LAZY = [
     "cohort_churn", "inactive_customers", "segment_risk", "lapsed_customer_profile", "mixed_baskets_genre",
     "basket_pivot", "co_purchase_pairs", "new_customers_by_month", "monthly_sales", "customer_spend_trend",
     "genre_trend", "monthly_active_customers", "cohort_retention_matrix", "purchase_intervals",
-    "discount_reach", "employee_sales", "support_rep_portfolio", "campaign_reach", "campaign_reactivation",
+    "discount_reach", "employee_sales", "support_rep_portfolio", "agent_customer_overlap", "campaign_reach", "campaign_reactivation",
     "campaign_sales_lift", "campaign_attribution", "late_activity_report", "activity_props_extract",
     "orphan_references_report", "invoice_total_reconciliation", "price_drift_report",
     "customer_dedup_candidates", "null_profile", "duplicate_report",
