@@ -219,7 +219,7 @@ def campaign_attribution(store: Store, days: int = 7) -> DataFrame:
         rows.withColumn("click", latest_click)
         .where(
             (F.col("kind") == 1) & F.col("click").isNotNull()
-            & (F.timestamp_diff("SECOND", F.col("click.ts"), F.col("ts")) <= days * 86400)
+            & (F.timestamp_diff("MICROSECOND", F.col("click.ts"), F.col("ts")) <= days * 86_400_000_000)
         )
         .select("customer_id", "amount", F.col("click.campaign_id").alias("campaign_id"))
     )
