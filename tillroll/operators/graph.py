@@ -2,9 +2,8 @@
 
 Edges are artist pairs sharing at least ``min_count`` invoices (computed
 with ``baskets.item_pairs``).  Components come from iterated min-label
-propagation with DataFrame joins: every round each artist takes the smallest
-label among itself and its neighbours, until no label changes.  Rounds are
-bounded by the graph diameter; lineage is cut with ``checkpoint()``.
+propagation with label jumps, by DataFrame joins; lineage is cut with
+``checkpoint()``.
 """
 
 from __future__ import annotations
@@ -18,23 +17,28 @@ from tillroll.sources.store import Store
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """(node, component) for an undirected edge list (src, dst); component = smallest node id."""
+    """(node, component) for an undirected edge list (src, dst); component = smallest node id.
+
+    Every round a node takes the least label of its neighbours and then that label's own label, so
+    the labels of a long chain meet in a few rounds.
+    """
     checkpoint_dir(edges.sparkSession)
     both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
     both = both.distinct().checkpoint()
-    labels = both.select(F.col("src").alias("node")).distinct().withColumn("component", F.col("node")).checkpoint()
+    labels = both.groupBy(F.col("src").alias("node")).agg(F.least("node", F.min("dst")).alias("component")).checkpoint()
     while True:
-        offers = both.join(labels.select(F.col("node").alias("dst"), F.col("component").alias("offer")), "dst").groupBy(
-            F.col("src").alias("node")
-        ).agg(F.min("offer").alias("offer"))
-        updated = labels.join(offers, "node", "left").select(
-            "node", F.least("component", F.coalesce("offer", "component")).alias("component")
-        ).checkpoint()
-        changed = updated.join(labels.withColumnRenamed("component", "old"), "node").where(
-            F.col("component") != F.col("old")
+        offers = (
+            both.join(labels.select(F.col("node").alias("dst"), F.col("component").alias("offer")), "dst")
+            .groupBy(F.col("src").alias("node"))
+            .agg(F.min("offer").alias("offer"))
         )
-        labels = updated
-        if changed.limit(1).count() == 0:
+        nearest = labels.join(offers, "node").withColumn("nearest", F.least("component", "offer"))
+        next_label = labels.select(F.col("node").alias("nearest"), F.col("component").alias("further"))
+        moved = nearest.join(next_label, "nearest").select(
+            "node", F.least("nearest", "further").alias("new"), F.col("component").alias("old")
+        ).checkpoint()
+        labels = moved.select("node", F.col("new").alias("component"))
+        if moved.where("new != old").isEmpty():
             return labels
 
 
