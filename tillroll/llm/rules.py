@@ -140,5 +140,7 @@ def quality_ledger(docs: DataFrame, version: str = "clean-text-1") -> DataFrame:
 
 def passing(docs: DataFrame, version: str = "clean-text-1") -> DataFrame:
     """The documents that pass a policy, with all their columns."""
-    rows = docs.select(F.struct("*").alias("doc"), "text")
-    return apply_policy(judge(measure(rows)), version).where("kept").select("doc.*")
+    judged = judge(measure(docs.select(F.struct("*").alias("doc"), "text")))
+    # a condition on an exploded column stays behind the counts; otherwise Spark would repeat them inside it
+    ledger = judged.select("doc", F.explode(F.array("failures")).alias("failures"))
+    return apply_policy(ledger, version).where("kept").select("doc.*")
