@@ -42,8 +42,11 @@ def permuted(x: Column, n: Column, *seed: Column | int) -> Column:
             u = (u + F.pmod(F.xxhash64(F.lit(2 * k + 1), v, *salt), rows)) % rows
         return u * columns + v
 
-    tries = F.sequence(F.lit(1), F.lit(24))
-    return F.aggregate(tries, x.cast("bigint"), lambda cell, k: F.when((k > 1) & (cell < n), cell).otherwise(step(cell)))
+    first = step(x.cast("bigint"))
+    tries = F.sequence(F.lit(2), F.lit(24))
+    # few numbers need the loop, which Spark doesn't compile
+    more = F.aggregate(tries, first, lambda cell, _: F.when(cell < n, cell).otherwise(step(cell)))
+    return F.when(first < n, first).otherwise(more)
 
 
 def source_targets(sizes: DataFrame, weights: tuple[int, ...] = (1, 2, 3), repeats: int = REPEATS) -> DataFrame:
