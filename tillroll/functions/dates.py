@@ -31,8 +31,8 @@ def month_start(ts: Column | str) -> Column:
     return F.trunc(F.to_date(_col(ts)), "month")
 
 
-def ts_literal(value: str | datetime) -> Column:
-    """A TIMESTAMP_NTZ literal from ISO text or a naive datetime."""
+def ts_literal(value: str | datetime | None) -> Column:
+    """A TIMESTAMP_NTZ literal from ISO text or a naive datetime; None gives NULL."""
     if isinstance(value, datetime):
         value = value.isoformat(sep=" ")
     return F.lit(value).cast("timestamp_ntz")

@@ -24,7 +24,7 @@ from tillroll.sources.sinks import export_result as export_to, read_back, write_
 from tillroll.sources.store import load_store
 from tillroll.streaming import activity as activity_stream
 from tillroll.streaming import upsert
-from tillroll.streaming.common import table_files, table_stream
+from tillroll.streaming.common import check_input, table_files, table_stream
 
 
 def _store(spark: SparkSession, data_dir: str):
@@ -440,38 +440,39 @@ def _stream_base(spark: SparkSession, name: str, data_dir: str) -> str:
     return f"{output_dir(spark, name)}/{digest}"
 
 
-def _activity_source(spark: SparkSession, data_dir: str) -> DataFrame:
-    return table_stream(spark, table_files(data_dir, "activity"), "activity", files_per_trigger=1)
+def _activity_tables(spark: SparkSession, data_dir: str) -> activity_stream.ActivityTables:
+    """The tables that follow the activity feed of one folder; all streaming analyses of the feed share them."""
+    base, files = _stream_base(spark, "activity_stream", data_dir), table_files(data_dir, "activity")
+    check_input(spark, files, base)
+    tables = activity_stream.ActivityTables(spark, base, P.SESSION_GAP_MINUTES)
+    return tables.follow(table_stream(spark, files, "activity"))
 
 
 def activity_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exactly-once event table from the activity feed read as a stream."""
-    base = _stream_base(spark, "activity_stream_ingest", data_dir)
-    return activity_stream.ingest_activity(spark, _activity_source(spark, data_dir), base)
+    return _activity_tables(spark, data_dir).events()
 
 
 def live_campaign_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
-    base = _stream_base(spark, "live_campaign_funnel", data_dir)
-    return activity_stream.live_campaign_funnel(spark, _activity_source(spark, data_dir), base)
+    """Funnel per campaign tag, kept current by the activity stream."""
+    return _activity_tables(spark, data_dir).funnel()
 
 
 def hourly_purchase_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    base = _stream_base(spark, "hourly_purchase_stream", data_dir)
-    return activity_stream.hourly_purchase_stream(spark, _activity_source(spark, data_dir), base)
+    """Purchases per hour of event time, kept current by the activity stream."""
+    return _activity_tables(spark, data_dir).hourly()
 
 
 def customer_sessions_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    base = _stream_base(spark, "customer_sessions_stream", data_dir)
-    return activity_stream.customer_sessions_stream(
-        spark, _activity_source(spark, data_dir), base, gap_minutes=P.SESSION_GAP_MINUTES
-    )
+    """Browsing sessions, kept current by the activity stream."""
+    return _activity_tables(spark, data_dir).customer_sessions()
 
 
 def daily_revenue_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily sales table kept current by merging the invoice stream batch by batch."""
-    base = _stream_base(spark, "daily_revenue_upsert", data_dir)
-    source = table_stream(spark, table_files(data_dir, "invoice"), "invoice", files_per_trigger=1)
-    return upsert.daily_revenue_upsert(spark, source, base)
+    base, files = _stream_base(spark, "daily_revenue_upsert", data_dir), table_files(data_dir, "invoice")
+    check_input(spark, files, base)
+    return upsert.daily_revenue_upsert(spark, table_stream(spark, files, "invoice"), base)
 
 
 # Models -------------------------------------------------------------------------------------
