@@ -44,3 +44,10 @@ def test_loading_fails_on_a_schema_mismatch(spark):
         conform(genre.withColumn("genre_id", F.col("genre_id").cast("string")), "genre")
     with pytest.raises(SchemaMismatch, match="missing column name"):
         conform(genre.drop("name"), "genre")
+
+
+def test_each_folder_has_its_own_catalog_tables(spark):
+    for n in (2, 5):
+        albums = spark.range(n).select(F.col("id").alias("album_id"))
+        found = curated.add_nullable_column(spark, albums, tempfile.mkdtemp(prefix="albums-"), "albums", "year", "INT")
+        assert found.columns == ["album_id", "year"] and found.count() == n

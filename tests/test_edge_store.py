@@ -9,7 +9,7 @@ from decimal import Decimal
 
 import pytest
 
-from tillroll.operators import baskets, customers, retention, sales
+from tillroll.operators import baskets, campaigns, customers, retention, sales
 from tillroll.plans import params as P
 from tillroll.sources.schemas import SCHEMAS
 from tillroll.sources.store import Store
@@ -119,3 +119,13 @@ def test_country_purchase_summary_weights_by_lines(edge_store):
 def test_cohort_churn_counts_customers(edge_store):
     row = retention.cohort_churn(edge_store, P.EARLY_WINDOW, P.LATE_WINDOW).first()
     assert (row.cohort_size, row.churned, row.churn_rate) == (2, 1, 50.0)
+
+
+def test_props_are_one_json_object_and_nothing_else(spark):
+    # made-up properties, most of them broken on purpose
+    texts = ['{"page":"a"}', ' {"page":"a"} ', '{"page":"a"} xyz', '{"page":"a"}{"page":"b"}', '{"page":"a"},"b":1',
+             '{"page":"a"}}', '{"page":"a"}]', '["a"]', "", None]
+    rows = [dict(event_id=i, received_ts=dt.datetime(2020, 1, 1), props=t) for i, t in enumerate(texts)]
+    got = campaigns.activity_props(Store(activity=_frame(spark, "activity", rows))).orderBy("event_id").collect()
+    assert [r.props_status for r in got] == ["ok", "ok"] + ["invalid"] * 7 + ["missing"]
+    assert [r.page for r in got] == ["a", "a"] + [None] * 8

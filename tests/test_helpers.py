@@ -7,7 +7,7 @@ from decimal import ROUND_HALF_UP, Decimal
 from pyspark.sql import Row, Window
 from pyspark.sql import functions as F
 
-from tillroll.functions.dates import months_before, whole_months
+from tillroll.functions.dates import micros_between, months_before, whole_days, whole_months
 from tillroll.functions.money import rounded_percent
 from tillroll.functions.text import normalize_text
 from tillroll.operators.common import bucketed_scan, global_position
@@ -95,3 +95,19 @@ def test_rank_by_matches_sql_rank(spark):
     got = {r.id: r.rank for r in rank_by(df, "v").collect()}
     want = {r.id: r.rk for r in df.select("id", F.rank().over(Window.orderBy(F.desc_nulls_last("v"))).alias("rk")).collect()}
     assert got == want
+
+
+def test_time_differences_ignore_clock_changes(spark):
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:  # clocks went from 2 to 3 in the night of 10 March 2019
+        rows = [(dt.datetime(2019, 3, 10, 1, 30), dt.datetime(2019, 3, 10, 2, 30, 0, 5)),
+                (dt.datetime(2019, 3, 10, 2, 30), dt.datetime(2019, 3, 10, 3, 30)),
+                (dt.datetime(2019, 3, 9, 3, 0), dt.datetime(2019, 4, 9, 2, 59, 59))]
+        text = spark.createDataFrame([(str(a), str(b)) for a, b in rows], "a string, b string")
+        times = text.select(F.col("a").cast("timestamp_ntz"), F.col("b").cast("timestamp_ntz"))
+        got = times.select(micros_between("a", "b"), whole_days("a", "b"), whole_months("a", "b")).collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert [r[0] for r in got] == [(b - a) // dt.timedelta(microseconds=1) for a, b in rows]
+    assert [r[1:] for r in got] == [(0, 0), (0, 0), (30, 0)]

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tests.conftest import data_dir
 from tillroll.operators import customers, retention, sales, trends
 from tillroll.plans import params as P
+from tillroll.sources.schemas import TABLES
 from tillroll.sources.store import Store, load_store
 
 STORE = data_dir("sf0.01")
@@ -62,7 +63,7 @@ def _sorted(rows):
 
 
 def test_results_do_not_depend_on_partitioning(store):
-    shuffled = Store(**{name: getattr(store, name).repartition(7) for name in Store.__dataclass_fields__})
+    shuffled = Store(**{name: getattr(store, name).repartition(7) for name in TABLES})
     assert _sorted(sales.genre_rank(store).collect()) == _sorted(sales.genre_rank(shuffled).collect())
     assert _sorted(trends.customer_spend_trend(store).collect()) == _sorted(
         trends.customer_spend_trend(shuffled).collect())

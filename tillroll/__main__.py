@@ -7,20 +7,12 @@
 from __future__ import annotations
 
 import argparse
-import inspect
 
 from tillroll.plans import jobs
 from tillroll.session import build_session
 from tillroll.sources.sinks import write_table
 
 
-def _analyses() -> list[str]:
-    return sorted(
-        name for name, fn in inspect.getmembers(jobs, inspect.isfunction)
-        if not name.startswith("_") and fn.__module__ == jobs.__name__
-    )
-
-
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="tillroll", description="Run a store analysis on Spark.")
     parser.add_argument("analysis", nargs="?")
@@ -31,7 +23,7 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--master", default="local[*]")
     args = parser.parse_args(argv)
     if args.list or not args.analysis:
-        print("\n".join(_analyses()))
+        print("\n".join(jobs.names()))
         return
     spark = build_session(args.master)
     result = getattr(jobs, args.analysis)(spark, args.data_dir)

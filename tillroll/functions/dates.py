@@ -1,4 +1,8 @@
-"""Calendar helpers for TIMESTAMP_NTZ columns."""
+"""Calendar helpers for TIMESTAMP_NTZ columns.
+
+Differences are taken between wall-clock fields, so the session's time zone and its clock changes
+don't matter.
+"""
 
 from __future__ import annotations
 
@@ -12,13 +16,40 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def _micros_of_day(t: Column) -> Column:
+    second = F.extract(F.lit("SECOND"), t) * 1_000_000  # with its fraction
+    return (F.hour(t) * 3600 + F.minute(t) * 60).cast("bigint") * 1_000_000 + second.cast("bigint")
+
+
+def micros_between(start: Column | str, end: Column | str) -> Column:
+    """Microseconds from ``start`` to ``end``."""
+    start, end = _col(start), _col(end)
+    days = F.date_diff(F.to_date(end), F.to_date(start)).cast("bigint")
+    return days * 86_400_000_000 + _micros_of_day(end) - _micros_of_day(start)
+
+
+def whole_days(start: Column | str, end: Column | str) -> Column:
+    """Whole days of 24 hours from ``start`` to ``end``."""
+    return (micros_between(start, end) / 86_400_000_000).cast("bigint")
+
+
 def whole_months(start: Column | str, end: Column | str) -> Column:
     """Whole calendar months from ``start`` to ``end``.
 
     The calendar month difference, minus one when the later timestamp's day of
     month and time of day fall before the earlier one's (31 Jan to 28 Feb is 0).
     """
-    return F.timestamp_diff("MONTH", _col(start), _col(end))
+    start, end = _col(start), _col(end)
+    months = (12 * (F.year(end) - F.year(start)) + F.month(end) - F.month(start)).cast("bigint")
+
+    def rest(t: Column) -> Column:
+        return F.dayofmonth(t).cast("bigint") * 86_400_000_000 + _micros_of_day(t)
+
+    return (
+        F.when((months > 0) & (rest(end) < rest(start)), months - 1)
+        .when((months < 0) & (rest(end) > rest(start)), months + 1)
+        .otherwise(months)
+    )
 
 
 def months_before(ts: Column | str, months: int) -> Column:

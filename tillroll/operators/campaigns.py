@@ -16,6 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillroll.functions.dates import micros_between
 from tillroll.functions.money import as_double, percent, ratio
 from tillroll.operators.common import bucketed_scan, rank_by
 from tillroll.sources.store import Store
@@ -219,7 +220,7 @@ def campaign_attribution(store: Store, days: int = 7) -> DataFrame:
         rows.withColumn("click", latest_click)
         .where(
             (F.col("kind") == 1) & F.col("click").isNotNull()
-            & (F.timestamp_diff("MICROSECOND", F.col("click.ts"), F.col("ts")) <= days * 86_400_000_000)
+            & (micros_between("click.ts", "ts") <= days * 86_400_000_000)
         )
         .select("customer_id", "amount", F.col("click.campaign_id").alias("campaign_id"))
     )
@@ -247,7 +248,7 @@ FROM m WHERE rn = 1 GROUP BY campaign_id
 def late_activity_report(store: Store, late_after_seconds: int = 3600) -> DataFrame:
     """Per calendar day of event time: events, late arrivals and the worst delay in seconds."""
     first = unique_events(store.activity.select("event_id", "received_ts", "ts"))
-    delay = F.timestamp_diff("MICROSECOND", F.col("ts"), F.col("received_ts"))
+    delay = micros_between("ts", "received_ts")
     return first.groupBy(F.to_date("ts").alias("day")).agg(
         F.count(F.lit(1)).alias("events"),
         F.count_if(delay > late_after_seconds * 1_000_000).alias("late_events"),
@@ -271,9 +272,15 @@ def activity_props(store: Store) -> DataFrame:
     'ok'.  Parsing uses Spark's variant type, so it stays in the JVM; a field
     is returned only when it is a top-level string.  ``props`` is kept for
     quarantining invalid rows.
+
+    The parser ignores what follows a complete value.  So the text is parsed as
+    the member of an object and again as that of an array: nothing but white
+    space can follow it and leave both valid.
     """
     events = unique_events(store.activity.select("event_id", "received_ts", "props"))
-    parsed = events.withColumn("v", F.try_parse_json("props"))
+    member = F.try_parse_json(F.concat(F.lit('{"v":'), "props", F.lit("}")))
+    element = F.try_parse_json(F.concat(F.lit("["), "props", F.lit("]")))
+    parsed = events.withColumn("v", F.when(element.isNotNull(), F.variant_get(member, "$.v", "variant")))
     is_object = F.schema_of_variant("v").startswith("OBJECT")
     status = (
         F.when(F.col("props").isNull(), "missing")

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.functions.dates import months_before, whole_months
+from tillroll.functions.dates import months_before, whole_days, whole_months
 from tillroll.functions.money import as_double, percent, ratio
 from tillroll.operators.common import full_name, global_position
 from tillroll.sources.store import Store
@@ -471,7 +471,7 @@ def rfm_scores(store: Store) -> DataFrame:
     latest = store.invoice.select(F.max("invoice_date")).scalar()
     facts = _buyer_facts(store).select(
         "customer_id",
-        F.timestamp_diff("DAY", F.col("last_invoice"), latest).alias("recency_days"),
+        whole_days("last_invoice", latest).alias("recency_days"),
         F.col("num_invoices").alias("frequency"),
         F.col("spend").alias("monetary"),
     )

@@ -547,6 +547,22 @@ best AS (SELECT *, MAX(r) OVER (PARTITION BY dim, billing_country) AS m FROM ite
 SELECT dim, billing_country, item_id, item_name, CAST(r AS DOUBLE) AS revenue FROM best WHERE r = m
 """
 
+TOP_ARTISTS_ALBUMS_PER_COUNTRY_SQL = """
+WITH l AS (
+  SELECT i.billing_country, t.album_id, al.title, al.artist_id, ar.name, t.unit_price * il.quantity AS v
+  FROM invoice_line il JOIN invoice i ON il.invoice_id = i.invoice_id
+  JOIN track t ON il.track_id = t.track_id
+  LEFT JOIN album al ON t.album_id = al.album_id LEFT JOIN artist ar ON al.artist_id = ar.artist_id),
+items AS (
+  SELECT 'album' AS dim, billing_country, album_id AS item_id, title AS item_name, SUM(v) AS r
+  FROM l WHERE album_id IS NOT NULL GROUP BY billing_country, album_id, title
+  UNION ALL
+  SELECT 'artist', billing_country, artist_id, name, SUM(v)
+  FROM l WHERE artist_id IS NOT NULL GROUP BY billing_country, artist_id, name),
+best AS (SELECT *, MAX(r) OVER (PARTITION BY dim, billing_country) AS m FROM items)
+SELECT dim, billing_country, item_id, item_name, CAST(r AS DOUBLE) AS revenue FROM best WHERE r = m
+"""
+
 
 def country_revenue_share(store: Store) -> DataFrame:
     """Header revenue per billing country, its share of all revenue, and its rank."""

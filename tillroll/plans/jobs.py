@@ -9,7 +9,9 @@ something (curated tables, exports, profiles, repaired tables) write under
 from __future__ import annotations
 
 import hashlib
+import inspect
 import os
+import sys
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,6 +29,12 @@ from tillroll.streaming import upsert
 from tillroll.streaming.common import check_input, table_files, table_stream
 
 
+def names() -> list[str]:
+    """The names of all jobs of this module."""
+    jobs = inspect.getmembers(sys.modules[__name__], inspect.isfunction)
+    return [n for n, job in jobs if job.__module__ == __name__ and not n.startswith("_") and job is not names]
+
+
 def _store(spark: SparkSession, data_dir: str):
     return load_store(spark, data_dir)
 
@@ -160,6 +168,11 @@ def top_per_location(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales.top_per_location(_store(spark, data_dir))
 
 
+def top_artists_albums_per_country(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Best-selling artist and album per billing country, to plan local promotions."""
+    return sales.top_per_location(_store(spark, data_dir), ("artist", "album"))
+
+
 def country_revenue_share(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales.country_revenue_share(_store(spark, data_dir))
 
@@ -286,6 +299,11 @@ def cohort_churn(spark: SparkSession, data_dir: str) -> DataFrame:
     return retention.cohort_churn(_store(spark, data_dir), P.EARLY_WINDOW, P.LATE_WINDOW)
 
 
+def customer_churn_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of the early window's customers that bought nothing in the late one, per country of residence."""
+    return retention.cohort_churn(_store(spark, data_dir), P.EARLY_WINDOW, P.LATE_WINDOW, by="country")
+
+
 def inactive_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     return retention.inactive_customers(_store(spark, data_dir), P.INACTIVE_MONTHS)
 
@@ -336,6 +354,11 @@ def monthly_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     return trends.monthly_sales(_store(spark, data_dir))
 
 
+def store_revenue_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly revenue of the whole store with the change since the month before."""
+    return trends.monthly_sales(_store(spark, data_dir), by=None)
+
+
 def customer_spend_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return trends.customer_spend_trend(_store(spark, data_dir))
 

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,9 +14,11 @@ class SchemaMismatch(ValueError):
     """A stored table does not carry the columns and types of its declared schema."""
 
 
-@dataclass(frozen=True)
 class Store:
-    """The ten store tables as lazy DataFrames."""
+    """The ten store tables as lazy DataFrames, by name: ``store.invoice``.
+
+    A table may be given as a function that opens it; that runs when the table is first used.
+    """
 
     genre: DataFrame
     artist: DataFrame
@@ -28,6 +31,17 @@ class Store:
     invoice_line: DataFrame
     activity: DataFrame
 
+    def __init__(self, **tables: DataFrame | Callable[[], DataFrame]) -> None:
+        self._tables = tables
+
+    def __getattr__(self, name: str) -> DataFrame:
+        if name.startswith("_") or name not in self._tables:
+            raise AttributeError(name)
+        found = self._tables[name]
+        if not isinstance(found, DataFrame):
+            found = self._tables[name] = found()
+        return found
+
     def table(self, name: str) -> DataFrame:
         return getattr(self, name)
 
@@ -61,8 +75,8 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def load_store(spark: SparkSession, data_dir: str) -> Store:
-    """Read all ten store tables under ``data_dir`` (``<name>.parquet`` each)."""
-    return Store(**{name: read_table(spark, data_dir, name) for name in TABLES})
+    """The ten store tables under ``data_dir`` (``<name>.parquet`` each)."""
+    return Store(**{name: partial(read_table, spark, data_dir, name) for name in TABLES})
 
 
 def table_scan(store: Store, name: str) -> DataFrame:
