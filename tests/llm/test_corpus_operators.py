@@ -81,6 +81,22 @@ def test_mix_meets_targets(spark):
     assert mixing.mix_documents(docs.drop("n_chars").where("false")).count() == 0
 
 
+def test_mixed_texts_meet_targets_beside_a_very_long_document(spark):
+    # made up: source "a" is cut to about a third, and one document holds half of it
+    long = "".join(f"w{i}{' ' if i % 7 else chr(10)}" for i in range(20_000))
+    rows = [(0, long, "a")] + [(i, f" {i} b\tc  d " * 25, "abc"[i % 3]) for i in range(1, 600)]
+    docs = spark.createDataFrame(rows, "doc_id int, text string, source string")
+    counted, texts = mixing.mix_documents(docs).collect(), mixing.mix(docs).collect()
+    words, by_source, whole = Counter(), Counter(), {r[0]: r[1] for r in rows}
+    for r in texts:
+        assert r.text in whole[r.doc_id]
+        words[r.doc_id] += len(WORD.findall(r.text))
+        by_source[r.source] += len(WORD.findall(r.text))
+    assert words == Counter({r.doc_id: r.taken for r in counted if r.taken})
+    for source, target in {r.source: r.target for r in counted}.items():
+        assert abs(by_source[source] - target) <= 2 * mixing.BLOCK
+
+
 def test_near_duplicates_equal_brute_force(spark, monkeypatch):
     monkeypatch.setattr(near_duplicates, "BLOCK", 4)  # several blocks per group
     rows = made_up(300) + [(1000 + i, "one text that many others share word for word and then some more " * 4 + str(i), "", "", 0) for i in range(40)]

@@ -19,10 +19,9 @@ from tillroll.llm.storage import materialize
 
 #: Words of one block.  Short blocks keep small sources close to their targets.
 BLOCK = 64
-SHARD_SLOTS = 8192
 #: How often a word may come at most.
 REPEATS = 3
-WORD = r"[^\x20\x09-\x0D]+"
+WORD, GAP = r"[^\x20\x09-\x0D]+", r"[\x20\x09-\x0D]"
 
 
 def permuted(x: Column, n: Column, *seed: Column | int) -> Column:
@@ -76,39 +75,25 @@ def source_targets(sizes: DataFrame, weights: tuple[int, ...] = (1, 2, 3), repea
     )
 
 
-def draw_blocks(sources: DataFrame, block: int = BLOCK, shard_slots: int = SHARD_SLOTS, seed: int = 1) -> DataFrame:
-    """The slots of the mix: shard, slot, number (of the source) and block (within it).
+def deal_slots(sources: DataFrame, block: int = BLOCK) -> DataFrame:
+    """Add to each source its number of ``blocks``, its ``slots``, the ``first`` of them and their ``total``.
 
     ``sources`` comes from ``source_targets``.  A source gets as many slots as its target holds of its
     blocks, whose last one may be short.
     """
     blocks = F.ceil(F.col("source_size") / block).cast("bigint")
-    quotas = sources.where("source_size > 0").select(
-        "number", blocks.alias("blocks"), F.round(F.col("target") / F.col("source_size") * blocks).cast("bigint").alias("slots")
-    )
-    first = F.coalesce(F.sum("slots").over(Window.orderBy("number").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    quotas = quotas.withColumn("first", first).where("slots > 0")
-    total = quotas.agg(F.coalesce(F.sum("slots"), F.lit(0))).first()[0]
-    # to find a slot's source by equality, the slots are cut into cells, and each source lists those it has slots in
-    cell = total // 1024 + 1
-    cells = F.sequence(F.floor(F.col("first") / cell), F.floor((F.col("first") + F.col("slots") - 1) / cell))
-    owners = quotas.withColumn("cell", F.explode(cells))
-    slots = sources.sparkSession.range(total).withColumn("dealt", permuted(F.col("id"), F.lit(total), seed))
-    nth = F.col("dealt") - F.col("first")
-    turn = F.floor(nth / F.col("blocks")).cast("bigint")
-    return (
-        slots.withColumn("cell", F.floor(F.col("dealt") / cell))
-        .join(owners, "cell")
-        .where((nth >= 0) & (nth < F.col("slots")))
-        .select(
-            F.floor(F.col("id") / shard_slots).alias("shard"),
-            F.col("id").alias("slot"),
-            "number",
-            permuted(nth % F.col("blocks"), F.col("blocks"), seed, F.col("number"), turn).alias("block"),
-        )
+    slots = F.coalesce(F.round(F.col("target") / F.col("source_size") * blocks).cast("bigint"), F.lit(0))
+    before = Window.orderBy("number").rowsBetween(Window.unboundedPreceding, -1)
+    return sources.where("source_size > 0").withColumns({"blocks": blocks, "slots": slots}).withColumns(
+        {"first": F.coalesce(F.sum("slots").over(before), F.lit(0)), "total": F.sum("slots").over(Window.partitionBy())}
     )
 
 
+def turn_of(block: Column, turn: Column, seed: int) -> Column:
+    """Where a block comes among the slots of its source when they walk through all blocks for the ``turn``-th time."""
+    return turn * F.col("blocks") + permuted(block, F.col("blocks"), seed, F.col("number"), turn)
+
+
 def place_documents(sizes: DataFrame, sources: DataFrame, seed: int = 1) -> DataFrame:
     """Add to each document its source's columns and ``start``, the words before it in its source.
 
@@ -125,6 +110,28 @@ def place_documents(sizes: DataFrame, sources: DataFrame, seed: int = 1) -> Data
     return placed.join(sums, ["number", "chunk"]).withColumn("start", start).drop("chunk", "chunk_start")
 
 
+def number_rows(docs: DataFrame) -> DataFrame:
+    """Keep each row of ``docs`` as ``doc``, with a number and the words of its text (null: 0)."""
+    size = F.regexp_count(F.coalesce("text", F.lit("")), F.lit(WORD)).cast("bigint")
+    rows = docs.select(F.struct("*").alias("doc"), size.alias("size"), F.monotonically_increasing_id().alias("row"))
+    return materialize(rows, "mix-input")
+
+
+def cut_text(text: Column, start: Column, block: int) -> Column:
+    """The parts of a text that lie in different blocks, if ``start`` words of its source come before it.
+
+    White space stays with the word before it, so the parts together are the text.
+    """
+
+    def words(most: Column | int) -> Column:
+        some = F.lit(most).cast("string")
+        return F.concat(F.lit(rf"{GAP}*+(?:{WORD}+{GAP}*+){{1,"), some, F.lit("}+"))
+
+    head = F.regexp_substr(text, words(block - start % block))
+    rest = F.substr(text, F.length(head) + 1)
+    return F.concat(F.array(head), F.regexp_extract_all(rest, words(block), F.lit(0)))
+
+
 def mix_documents(docs: DataFrame, weights: tuple[int, ...] = (1, 2, 3), block: int = BLOCK, seed: int = 1) -> DataFrame:
     """How many words of each document the mix takes, repeats counted.
 
@@ -132,30 +139,51 @@ def mix_documents(docs: DataFrame, weights: tuple[int, ...] = (1, 2, 3), block:
     the columns that are added: size (words of the text; null: 0), source_size, target and taken.
     Repeated rows count and are mixed one by one.  An empty table, or one without words, takes nothing.
     """
-    sized = docs.withColumn("size", F.regexp_count(F.coalesce("text", F.lit("")), F.lit(WORD)).cast("bigint")).drop("text")
-    sizes = materialize(sized.withColumn("row", F.monotonically_increasing_id()), "sizes")
-    own = sizes.select("row", "source", "size")
+    rows = number_rows(docs)
+    own = rows.select("row", "doc.source", "size")
     sources = materialize(source_targets(own, weights), "mix-targets")
-    draws = draw_blocks(sources, block, seed=seed).groupBy("number", "block").agg(F.count(F.lit(1)).alias("times"))
     end = F.col("start") + F.col("size")
     blocks = F.sequence(F.floor(F.col("start") / block), F.floor((end - 1) / block))
-    parts = place_documents(own, sources, seed).where("size > 0").withColumn("block", F.explode(blocks))
+    placed = place_documents(own.where("size > 0"), deal_slots(sources, block), seed)
+    parts = placed.withColumn("block", F.explode(blocks))
     words = F.least(end, (F.col("block") + 1) * block) - F.greatest("start", F.col("block") * block)
-    taken = parts.join(draws, ["number", "block"]).groupBy("row").agg(F.sum(words * F.col("times")).alias("taken"))
+    turns = F.floor(F.col("slots") / F.col("blocks"))
+    times = turns + (turn_of(F.col("block"), turns, seed) < F.col("slots")).cast("bigint")
+    taken = parts.groupBy("row").agg(F.sum(words * times).alias("taken"))
     targets = sources.select("source", "source_size", "target")
+    kept = [F.col("doc")[c].alias(c) for c in docs.columns if c != "text"]
+    sizes = rows.select("row", *kept, "size")
     mixed = sizes.join(targets, sizes.source.eqNullSafe(targets.source)).drop(targets.source).join(taken, "row", "left")
     return mixed.withColumn("taken", F.coalesce("taken", F.lit(0)).cast("bigint")).drop("row")
 
 
-def mix(docs: DataFrame, weights: tuple[int, ...] = (1, 2, 3), seed: int = 1) -> DataFrame:
-    """The documents of the mix, whole, each as often as the mix takes its words.
+def mix(docs: DataFrame, weights: tuple[int, ...] = (1, 2, 3), block: int = BLOCK, seed: int = 1) -> DataFrame:
+    """The texts of the mix, with the other columns of their documents.
 
-    ``docs`` has source and text; all columns stay.  A document of which the mix takes a part comes or not
-    by a hash, with the chance of that part; one without words never comes.
+    ``docs`` has source and text; all columns stay.  A document comes whole for each time that the mix
+    goes through all blocks of its source.  Of the last, partial time come the drawn blocks: those that
+    follow each other in a document as one text.  So each source has the words that ``mix_documents``
+    counts; a document without words never comes.
     """
-    rows = materialize(docs.select(F.struct("*").alias("doc"), F.monotonically_increasing_id().alias("id")), "mix-input")
-    taken = mix_documents(rows.select("id", "doc.source", "doc.text"), weights, seed=seed).where("taken > 0")
-    chance = F.pmod(F.xxhash64(F.lit(seed), "id"), F.lit(1_000_000)) / 1_000_000
-    times = F.floor(F.col("taken") / F.col("size") + chance).cast("int")
-    chosen = taken.select("id", times.alias("times")).where("times > 0")
-    return rows.join(chosen, "id").select("doc", F.explode(F.sequence(F.lit(1), F.col("times")))).select("doc.*")
+    rows = number_rows(docs)
+    own = rows.select("row", "doc.source", "size")
+    sources = materialize(deal_slots(source_targets(own, weights), block), "mix-targets")
+    placed = place_documents(own.where("size > 0"), sources, seed)
+    # read back, Spark knows how small this is beside the texts
+    placed = materialize(placed.select("row", "number", "start", "blocks", "slots"), "mix-starts")
+    turns = F.floor(F.col("slots") / F.col("blocks"))
+    first = F.floor(F.col("start") / block)
+    numbers = F.sequence(first, F.floor((F.col("start") + F.col("size") - 1) / block))
+    drawn = F.transform(numbers, lambda b: turn_of(b, turns, seed) < F.col("slots"))
+    cut = F.struct(cut_text(F.col("doc.text"), F.col("start"), block).alias("parts"), drawn.alias("drawn"))
+    # an exploded column is computed once; otherwise Spark would cut the text again for each run
+    found = rows.join(placed, "row").select("doc", turns.cast("int").alias("turns"), F.explode(F.array(cut)).alias("cut"))
+
+    def edges(beside: int) -> Column:
+        places = F.sequence(F.lit(0), F.size("cut.drawn") - 1)
+        other = lambda i: F.coalesce(F.get("cut.drawn", i + beside), F.lit(False))
+        return F.filter(places, lambda i: F.get("cut.drawn", i) & ~other(i))
+
+    runs = F.zip_with(edges(-1), edges(1), lambda a, b: F.array_join(F.slice("cut.parts", a + 1, b - a + 1), ""))
+    texts = F.concat(F.array_repeat("doc.text", F.col("turns")), runs)
+    return found.select("doc", F.explode(texts).alias("text")).select(F.col("doc").withField("text", F.col("text")).alias("doc")).select("doc.*")
