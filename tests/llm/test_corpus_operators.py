@@ -51,6 +51,13 @@ def test_measurements_equal_brute_force(spark):
         assert not (row.base_failed and row.kept)
 
 
+def test_windows_are_compared_by_all_bits_of_their_hashes(spark, monkeypatch):
+    # hashes that differ in their highest bits only
+    monkeypatch.setattr(rules.F, "xxhash64", lambda word, *_: F.shiftleft(word.cast("bigint"), 60))
+    docs = spark.createDataFrame([("0 1 2 3 4 5 6 7 8 9 0 1 2 3 4",)], "text string")
+    assert rules.measure(docs).first().n_repeat_words == 10
+
+
 def test_ablations_count_what_a_rule_rejects(spark):
     ledger = rules.judge(rules.measure(spark.createDataFrame([("a",), ("a b",), ("x " * 30,)], "text string")))
     found = {r.rule: (r.rejected, r.rejected_alone) for r in rules.ablations(ledger, "base-1").collect()}

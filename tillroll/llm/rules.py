@@ -49,8 +49,8 @@ def measure(docs: DataFrame) -> DataFrame:
     a word; a line is a duplicate if an earlier one equals it.  n_repeat_words counts the words inside
     windows of five words that occur twice or more in the text, the first included.
 
-    Windows are compared by hash.  Where some are equal, hash and position share a 64-bit number, so
-    that sorting brings equal windows together; their positions, in order, then cover the words.
+    Windows are compared by their 64-bit hashes.  Where some are equal, sorting by hash and position
+    brings equal windows together; their positions, in order, then cover the words.
     """
     text = F.coalesce("text", F.lit(""))
     words = F.split(F.regexp_replace(text, rf"\A{GAPS}|{GAPS}\z", ""), GAPS)
@@ -77,19 +77,15 @@ def measure(docs: DataFrame) -> DataFrame:
         }
     )
     some_equal = F.size("_windows") > F.size(F.array_distinct("_windows"))
-    shift = F.length(F.bin("n_words"))
-    keys = F.transform("_windows", lambda h, i: F.call_function("shiftleft", h, shift).bitwiseOR(i.cast("bigint")))
+    keys = F.transform("_windows", lambda h, i: F.struct(h.alias("hash"), i.cast("bigint").alias("at")))
     found = found.withColumn("_keys", F.when(some_equal, F.sort_array(keys)))
 
     def same(key: Column, other: Column) -> Column:
-        return F.coalesce(
-            F.call_function("shiftright", key, shift) == F.call_function("shiftright", other, shift), F.lit(False)
-        )
+        return F.coalesce(key["hash"] == other["hash"], F.lit(False))
 
     repeated = F.filter("_keys", lambda k, i: same(k, F.get("_keys", i - 1)) | same(k, F.get("_keys", i + 1)))
-    mask = F.call_function("shiftleft", F.lit(1).cast("bigint"), shift) - 1
     covered = F.aggregate(
-        F.sort_array(F.transform(repeated, lambda k: k.bitwiseAND(mask))),
+        F.sort_array(F.transform(repeated, lambda k: k["at"])),
         F.struct(F.lit(0).cast("bigint").alias("end"), F.lit(0).cast("bigint").alias("n")),
         lambda seen, at: F.struct(
             (at + WINDOW).alias("end"), (seen.n + F.least(F.lit(WINDOW), at + WINDOW - seen.end)).alias("n")
