@@ -139,6 +139,16 @@ def test_near_duplicates_equal_brute_force(spark, monkeypatch):
     assert kept.count() == len(groups) and kept.columns == ["doc_id", "text", "lang", "source", "n_chars"]
 
 
+def test_unlike_texts_with_one_id_are_not_near_duplicates(spark):
+    same = "some words that both of these texts begin with and share " * 5
+    texts = ["a b c d e f g", "h i j k l m n", same + "x", same + "y", same + "y"]
+    docs = spark.createDataFrame([(7, t) for t in texts], "doc_id bigint, text string")
+    found = near_duplicates.near_duplicates(docs).collect()
+    assert sorted(Counter(r.class_id for r in found).values()) == [1, 1, 3]
+    assert sorted(r.n_links for r in found) == [0, 0, 2, 2, 2] and 7 in {r.class_id for r in found}
+    assert near_duplicates.drop_near_duplicates(docs).count() == 3
+
+
 def fewest(lengths: list[int], capacity: int) -> int:
     """Least number of sequences, by trying all ways."""
     best = len(lengths)

@@ -154,8 +154,8 @@ def near_duplicates(docs: DataFrame, threshold: float = THRESHOLD, width: int =
     ignored.  A null text counts as empty; texts without words are linked to each other, texts of fewer
     than ``width`` words to those of the same words.  Repeated rows are copies of each other.
 
-    Returned per row of ``docs``: doc_id, class_id (the least doc_id of the class; if it has none, a
-    number of its own), n_links (other documents at or above the threshold, equal texts included) and
+    Returned per row of ``docs``: doc_id, class_id (the least doc_id of the class; if it has none, or
+    another class has that name, a number of its own), n_links (other documents at or above the threshold, equal texts included) and
     text_key (the MD5 of its text).
     """
     length = prefix_length(threshold, recall)
@@ -163,9 +163,10 @@ def near_duplicates(docs: DataFrame, threshold: float = THRESHOLD, width: int =
     sketched = texts.mapInPandas(_sketch(width, length), "doc_id bigint, text_key string, prefixes array<bigint>")
     sketches = materialize(sketched, "sketches")
     classes = sketches.groupBy("text_key").agg(
-        F.min("doc_id").alias("node"), F.count(F.lit(1)).alias("copies"), F.first("prefixes").alias("prefixes")
+        F.min("doc_id").alias("least"), F.count(F.lit(1)).alias("copies"), F.first("prefixes").alias("prefixes")
     )
-    classes = materialize(classes.withColumn("node", F.coalesce("node", F.xxhash64("text_key"))), "text-classes")
+    # ids may repeat, so a text is known by a number made from it
+    classes = materialize(classes.withColumn("node", F.xxhash64("text_key")), "text-classes")
 
     members = classes.select("node", F.posexplode("prefixes").alias("tree", "prefix"))
     shared = members.groupBy("tree", "prefix").agg(
@@ -181,10 +182,11 @@ def near_duplicates(docs: DataFrame, threshold: float = THRESHOLD, width: int =
     other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
     members = materialize(members.select("tree", "prefix", "node", "blocks", "block", other.alias("other")), "candidates")
 
-    # one row of each candidate text: that of its node
+    # one row of each candidate text: that of its least doc_id
     wanted = classes.join(members.select("node").distinct(), "node", "left_semi")
-    own = texts.select("text", "text_key", F.coalesce("doc_id", F.xxhash64("text_key")).alias("node"))
-    found = own.join(wanted, ["text_key", "node"]).dropDuplicates(["text_key", "node"])
+    wanted = wanted.withColumn("id", F.coalesce("least", "node"))
+    own = texts.select("text", "text_key", F.coalesce("doc_id", F.xxhash64("text_key")).alias("id"))
+    found = own.join(wanted, ["text_key", "id"]).dropDuplicates(["text_key", "id"])
     sets = found.select("node", "copies", "prefixes", "text").mapInPandas(
         _shingles(width), "node bigint, copies bigint, prefixes array<bigint>, shingles binary"
     )
@@ -205,9 +207,15 @@ def near_duplicates(docs: DataFrame, threshold: float = THRESHOLD, width: int =
     labels = connected_components(edges)
     found = classes.join(links, "node", "left").join(labels, "node", "left").select(
         "text_key",
-        F.coalesce("component", "node").alias("class_id"),
+        "least",
+        F.coalesce("component", "node").alias("class"),
         (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
     )
+    found = materialize(found, "found-classes")
+    # of classes with the same least doc_id, one is named by it
+    named = found.groupBy("class").agg(F.min("least").alias("class_id")).where("class_id IS NOT NULL")
+    named = materialize(named.groupBy("class_id").agg(F.min("class").alias("class")), "class-names")
+    found = found.join(named, "class", "left").withColumn("class_id", F.coalesce("class_id", "class"))
     return sketches.select("doc_id", "text_key").join(found, "text_key").select("doc_id", "class_id", "n_links", "text_key")
 
 
