@@ -104,6 +104,22 @@ def test_mixed_texts_meet_targets_beside_a_very_long_document(spark):
         assert abs(by_source[source] - target) <= 2 * mixing.BLOCK
 
 
+def test_shards_hold_the_mixed_blocks(spark):
+    rows = mixing.number_rows(spark.createDataFrame(made_up(200), DOCS))
+    sources = mixing.deal_slots(mixing.source_targets(rows.select("doc.source", "size")))
+    slots = {r.source: (r.blocks, r.slots) for r in sources.collect()}
+    found = mixing.write_shards(rows, sources, shard_slots=50).collect()
+    assert sorted(r.slot for r in found) == list(range(sum(n for _, n in slots.values())))
+    texts = defaultdict(Counter)
+    for r in found:
+        words = WORD.findall(r.text)
+        assert r.shard == r.slot // 50 and len(words) == sum(p.words for p in r.parts) <= mixing.BLOCK
+        texts[r.source][" ".join(words)] += 1
+    for source, (blocks, n) in slots.items():
+        times = texts[source].values()
+        assert sum(times) == n and len(times) == min(blocks, n) and max(times) - min(times) <= 1
+
+
 def test_near_duplicates_equal_brute_force(spark, monkeypatch):
     monkeypatch.setattr(near_duplicates, "BLOCK", 4)  # several blocks per group
     rows = made_up(300) + [(1000 + i, "one text that many others share word for word and then some more " * 4 + str(i), "", "", 0) for i in range(40)]

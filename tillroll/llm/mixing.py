@@ -15,10 +15,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.llm.storage import materialize
+from tillroll.llm.storage import materialize, new_folder
 
 #: Words of one block.  Short blocks keep small sources close to their targets.
 BLOCK = 64
+SHARD_SLOTS = 8192
 #: How often a word may come at most.
 REPEATS = 3
 WORD, GAP = r"[^\x20\x09-\x0D]+", r"[\x20\x09-\x0D]"
@@ -132,8 +133,46 @@ def cut_text(text: Column, start: Column, block: int) -> Column:
     return F.concat(F.array(head), F.regexp_extract_all(rest, words(block), F.lit(0)))
 
 
+def place_texts(rows: DataFrame, sources: DataFrame, seed: int) -> DataFrame:
+    """Add to each row that has words its source's columns of ``deal_slots`` and its start."""
+    placed = place_documents(rows.where("size > 0").select("row", "doc.source", "size"), sources, seed)
+    # read back, Spark knows how small this is beside the texts
+    placed = materialize(placed.select("row", "number", "start", "blocks", "slots", "first", "total"), "mix-starts")
+    return rows.join(placed, "row")
+
+
+def write_shards(
+    rows: DataFrame, sources: DataFrame, block: int = BLOCK, shard_slots: int = SHARD_SLOTS, seed: int = 1
+) -> DataFrame:
+    """Write the blocks of the mix in the order of their slots, a folder for each shard, and read them back.
+
+    ``rows`` comes from ``number_rows``, ``sources`` from ``deal_slots``.  Returned per slot: shard, slot,
+    source, text (a line feed between documents) and parts, the row and words of each document in it.
+    """
+    placed = place_texts(rows, sources, seed).where("slots > 0")
+    parts = placed.select("*", F.posexplode(cut_text(F.col("doc.text"), F.col("start"), block)).alias("nth", "text"))
+    number = F.floor(F.col("start") / block) + F.col("nth")
+    words = F.least(F.col("start") + F.col("size"), (number + 1) * block) - F.greatest("start", number * block)
+    turns = F.sequence(F.lit(0).cast("bigint"), F.floor((F.col("slots") - 1) / F.col("blocks")))
+    parts = parts.withColumns({"block": number, "words": words})
+    drawn = parts.withColumn("part", F.struct("start", "row", "words", "text")).select(
+        "doc.source", "number", "blocks", "slots", "first", "total", "block", "part", F.explode(turns).alias("turn")
+    )
+    drawn = drawn.withColumn("at", turn_of(F.col("block"), F.col("turn"), seed)).where("at < slots")
+    slot = permuted(F.col("first") + F.col("at"), F.col("total"), seed)
+    drawn = drawn.select("source", "part", slot.alias("slot")).withColumn("shard", F.floor(F.col("slot") / shard_slots))
+    blocks = drawn.repartition("shard").groupBy("shard", "slot", "source").agg(F.sort_array(F.collect_list("part")).alias("parts"))
+    blocks = blocks.select(
+        "slot", "source", F.array_join("parts.text", "\n").alias("text"),
+        F.transform("parts", lambda p: F.struct(p["row"].alias("row"), p["words"].alias("words"))).alias("parts"), "shard",
+    )
+    folder = new_folder(rows.sparkSession, "mix-shards")
+    blocks.sortWithinPartitions("shard", "slot").write.partitionBy("shard").option("compression", "zstd").parquet(folder)
+    return rows.sparkSession.read.schema(blocks.schema).parquet(folder)
+
+
 def mix_documents(docs: DataFrame, weights: tuple[int, ...] = (1, 2, 3), block: int = BLOCK, seed: int = 1) -> DataFrame:
-    """How many words of each document the mix takes, repeats counted.
+    """Write the mix in shards and count how many words of each document it takes, repeats included.
 
     ``docs`` has source and text; its other columns but ``text`` are kept, and must not be named like
     the columns that are added: size (words of the text; null: 0), source_size, target and taken.
@@ -142,14 +181,8 @@ def mix_documents(docs: DataFrame, weights: tuple[int, ...] = (1, 2, 3), block:
     rows = number_rows(docs)
     own = rows.select("row", "doc.source", "size")
     sources = materialize(source_targets(own, weights), "mix-targets")
-    end = F.col("start") + F.col("size")
-    blocks = F.sequence(F.floor(F.col("start") / block), F.floor((end - 1) / block))
-    placed = place_documents(own.where("size > 0"), deal_slots(sources, block), seed)
-    parts = placed.withColumn("block", F.explode(blocks))
-    words = F.least(end, (F.col("block") + 1) * block) - F.greatest("start", F.col("block") * block)
-    turns = F.floor(F.col("slots") / F.col("blocks"))
-    times = turns + (turn_of(F.col("block"), turns, seed) < F.col("slots")).cast("bigint")
-    taken = parts.groupBy("row").agg(F.sum(words * times).alias("taken"))
+    blocks = write_shards(rows, materialize(deal_slots(sources, block), "mix-slots"), block, seed=seed)
+    taken = blocks.select(F.explode("parts").alias("part")).groupBy("part.row").agg(F.sum("part.words").alias("taken"))
     targets = sources.select("source", "source_size", "target")
     kept = [F.col("doc")[c].alias(c) for c in docs.columns if c != "text"]
     sizes = rows.select("row", *kept, "size")
@@ -168,16 +201,13 @@ def mix(docs: DataFrame, weights: tuple[int, ...] = (1, 2, 3), block: int = BLOC
     rows = number_rows(docs)
     own = rows.select("row", "doc.source", "size")
     sources = materialize(deal_slots(source_targets(own, weights), block), "mix-targets")
-    placed = place_documents(own.where("size > 0"), sources, seed)
-    # read back, Spark knows how small this is beside the texts
-    placed = materialize(placed.select("row", "number", "start", "blocks", "slots"), "mix-starts")
     turns = F.floor(F.col("slots") / F.col("blocks"))
     first = F.floor(F.col("start") / block)
     numbers = F.sequence(first, F.floor((F.col("start") + F.col("size") - 1) / block))
     drawn = F.transform(numbers, lambda b: turn_of(b, turns, seed) < F.col("slots"))
     cut = F.struct(cut_text(F.col("doc.text"), F.col("start"), block).alias("parts"), drawn.alias("drawn"))
     # an exploded column is computed once; otherwise Spark would cut the text again for each run
-    found = rows.join(placed, "row").select("doc", turns.cast("int").alias("turns"), F.explode(F.array(cut)).alias("cut"))
+    found = place_texts(rows, sources, seed).select("doc", turns.cast("int").alias("turns"), F.explode(F.array(cut)).alias("cut"))
 
     def edges(beside: int) -> Column:
         places = F.sequence(F.lit(0), F.size("cut.drawn") - 1)
