@@ -5,8 +5,9 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tillroll.llm import archives, mixing, near_duplicates, packing, quality, rules, token_files, toxicity
+from tillroll.llm import archives, mixing, near_duplicates, packing, quality, repeated_lines, rules, token_files, toxicity
 
 
 def read(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -62,3 +63,9 @@ def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Pack all documents into sequences of at most 2048 tokens."""
     return packing.pack_documents(read(spark, folder, "documents"), tokenizer_path("word_bpe_49k.json"))
+
+
+def kept_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Drop the lines that documents share; digests of what is left."""
+    kept = repeated_lines.drop_repeated_lines(read(spark, folder, "documents"))
+    return kept.select("doc_id", "n_lines", "n_dropped", F.sha2(F.col("text").cast("binary"), 256).alias("kept_sha256"))
