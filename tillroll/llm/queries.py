@@ -7,7 +7,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm import archives, mixing, near_duplicates, packing, quality, repeated_lines, rules, token_files, toxicity
+from tillroll.llm import (
+    archives, mixing, near_duplicates, packing, phrases, quality, repeated_lines, rules, token_files, toxicity,
+)
 
 
 def read(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -69,3 +71,8 @@ def kept_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Drop the lines that documents share; digests of what is left."""
     kept = repeated_lines.drop_repeated_lines(read(spark, folder, "documents"))
     return kept.select("doc_id", "n_lines", "n_dropped", F.sha2(F.col("text").cast("binary"), 256).alias("kept_sha256"))
+
+
+def phrases_by_language(spark: SparkSession, folder: str) -> DataFrame:
+    """The phrases of each language that stick together most."""
+    return phrases.collocations(read(spark, folder, "documents"))
