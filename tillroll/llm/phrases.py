@@ -24,8 +24,8 @@ from tillroll.llm.storage import materialize
 from tillroll.llm.words import batches, mixed, word_hashes
 
 MOST_WORDS, LEAST_COUNT, TOP = 5, 100, 2000
-#: Pairs, suffixes or different words that a task gathers before it sends them on.
-HELD = 1_000_000
+#: Pairs or suffixes, and different words, that a task gathers before it sends them on.
+HELD, WORDS_HELD = 500_000, 200_000
 #: Words of the corpus for each group of suffixes that are sorted together.
 GROUP_WORDS = 2_000_000
 #: The filter of frequent pairs has two to this power bits (8 MB), whatever the size of the corpus.
@@ -88,7 +88,7 @@ def _count_words(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             else:
                 spelling = words.joined[words.starts[i] : words.ends[i]].decode("utf-8", "replace")
                 held[word] = [languages[words.text[i]], spelling, count]
-        if len(held) >= HELD:
+        if len(held) >= WORDS_HELD:
             yield rows()
             held.clear()
     yield rows()
