@@ -17,8 +17,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.dates import micros_between
-from tillroll.functions.money import as_double, percent, ratio
-from tillroll.operators.common import bucketed_scan, rank_by
+from tillroll.functions.money import as_double, ratio
+from tillroll.operators.common import bucketed_scan
 from tillroll.sources.store import Store
 
 
@@ -33,7 +33,7 @@ def unique_events(activity: DataFrame) -> DataFrame:
     return first.select("event_id", *[F.col(f"e.{c}").alias(c) for c in cols])
 
 
-def _campaign_days(campaigns: DataFrame, start: F.Column, end: F.Column) -> DataFrame:
+def campaign_days(campaigns: DataFrame, start: F.Column, end: F.Column) -> DataFrame:
     """campaigns with one row per calendar day touched by [start, end]."""
     return campaigns.where(end >= start).withColumn(
         "day", F.explode(F.sequence(F.to_date(start), F.to_date(end), F.expr("INTERVAL 1 DAY")))
@@ -85,7 +85,7 @@ GROUP BY i.campaign_id, p.country
 """
 
 
-def _purchases(store: Store) -> DataFrame:
+def purchase_events(store: Store) -> DataFrame:
     """Purchase events, each event id once (its first-arriving copy)."""
     events = unique_events(store.activity.select("event_id", "received_ts", "customer_id", "ts", "action", "amount"))
     return events.where(F.col("action") == "purchase").select("event_id", "customer_id", "ts", "amount")
@@ -97,12 +97,12 @@ def campaign_reactivation(store: Store, gap_days: int = 90) -> DataFrame:
     The previous purchase is the latest one with a strictly smaller time.
     Any purchase inside the window counts, whatever its campaign tag.
     """
-    times = _purchases(store).where(F.col("customer_id").isNotNull()).select("customer_id", "ts").distinct()
+    times = purchase_events(store).where(F.col("customer_id").isNotNull()).select("customer_id", "ts").distinct()
     scanned = bucketed_scan(times, "customer_id", F.to_date("ts"), ["ts"], lag_cols=("ts",))
     reactivating = scanned.where(
         F.col("prev_ts").isNotNull() & (F.col("ts") >= F.col("prev_ts") + F.make_interval(days=F.lit(gap_days)))
     ).select("customer_id", "ts", F.to_date("ts").alias("day"))
-    days = _campaign_days(store.campaign.select("campaign_id", "start_ts", "end_ts"), F.col("start_ts"), F.col("end_ts"))
+    days = campaign_days(store.campaign.select("campaign_id", "start_ts", "end_ts"), F.col("start_ts"), F.col("end_ts"))
     hits = (
         reactivating.join(days, "day")
         .where((F.col("ts") >= F.col("start_ts")) & (F.col("ts") < F.col("end_ts")))
@@ -124,63 +124,6 @@ GROUP BY c.campaign_id
 """
 
 
-def campaign_sales_lift(store: Store) -> DataFrame:
-    """Purchase value during each campaign against the equally long period just before it.
-
-    A campaign with a country counts only purchases by patrons of that
-    country; a worldwide one counts all, anonymous ones included.
-    Descriptive, not causal.
-    """
-    purchases = (
-        _purchases(store).where(F.col("amount").isNotNull())
-        .join(store.patron.select("customer_id", F.col("country").alias("buyer_country")), "customer_id", "left")
-        .select("ts", "amount", "buyer_country", F.to_date("ts").alias("day"))
-    )
-    campaigns = store.campaign.select("campaign_id", "start_ts", "end_ts", "country").withColumn(
-        "before_start", F.col("start_ts") - (F.col("end_ts") - F.col("start_ts"))
-    )
-    days = _campaign_days(campaigns, F.col("before_start"), F.col("end_ts"))
-    matched = purchases.join(days, "day").where(
-        F.col("country").isNull() | (F.col("country") == F.col("buyer_country"))
-    )
-    during = (F.col("ts") >= F.col("start_ts")) & (F.col("ts") < F.col("end_ts"))
-    before = (F.col("ts") >= F.col("before_start")) & (F.col("ts") < F.col("start_ts"))
-    sums = matched.groupBy("campaign_id").agg(
-        F.sum(F.when(during, F.col("amount"))).alias("during"),
-        F.sum(F.when(before, F.col("amount"))).alias("before"),
-    )
-    per_campaign = store.campaign.select("campaign_id").join(sums, "campaign_id", "left").select(
-        "campaign_id",
-        F.coalesce("during", F.lit(0)).alias("during"),
-        F.coalesce("before", F.lit(0)).alias("before"),
-    )
-    change = percent(F.col("during") - F.col("before"), F.col("before"))
-    lifts = per_campaign.select(
-        "campaign_id", as_double("during").alias("sales_during"), as_double("before").alias("sales_before"),
-        change.alias("pct_change"),
-    )
-    return rank_by(lifts, "pct_change").select(
-        "campaign_id", "sales_during", "sales_before", "pct_change", F.col("rank").cast("long")
-    )
-
-
-CAMPAIGN_SALES_LIFT_SQL = """
-WITH p AS (
-  SELECT a.event_id, a.ts, a.amount, pt.country AS bc
-  FROM (SELECT * FROM activity QUALIFY ROW_NUMBER() OVER (PARTITION BY event_id ORDER BY received_ts) = 1) a LEFT JOIN patron pt ON a.customer_id = pt.customer_id
-  WHERE a.action = 'purchase' AND a.amount IS NOT NULL),
-s AS (
-  SELECT c.campaign_id,
-         COALESCE(SUM(CASE WHEN p.ts >= c.start_ts AND p.ts < c.end_ts THEN p.amount END), 0) AS d,
-         COALESCE(SUM(CASE WHEN p.ts >= c.start_ts - (c.end_ts - c.start_ts) AND p.ts < c.start_ts THEN p.amount END), 0) AS b
-  FROM campaign c LEFT JOIN p ON (c.country IS NULL OR c.country = p.bc)
-  GROUP BY c.campaign_id),
-f AS (SELECT campaign_id, CAST(d AS DOUBLE) AS sales_during, CAST(b AS DOUBLE) AS sales_before,
-             CAST(d - b AS DOUBLE) / NULLIF(CAST(b AS DOUBLE), 0) * 100 AS pct_change FROM s)
-SELECT *, RANK() OVER (ORDER BY pct_change DESC NULLS LAST) AS rank FROM f
-"""
-
-
 def campaign_attribution(store: Store, days: int = 7) -> DataFrame:
     """Credit each purchase to the campaign of the customer's latest click at most ``days`` before it.
 

@@ -482,13 +482,19 @@ FROM s
 
 
 def top_per_location(
-    store: Store, dims: tuple[str, ...] = ("genre", "track"), location: str = "billing_country", n: int = 1
+    store: Store,
+    dims: tuple[str, ...] = ("genre", "track"),
+    location: str = "billing_country",
+    n: int = 1,
+    unknown_quantity: int | None = None,
 ) -> DataFrame:
     """Best-selling items per billing location by line revenue, ties kept.
 
     ``dims`` are among 'track', 'album', 'artist' and 'genre'; ``location`` is
     an invoice column (billing country, state or city), NULL being a value.
-    Items ranked within the top ``n`` (with gaps after ties) are kept.  Lines
+    Items ranked within the top ``n`` (with gaps after ties) are kept.  Items of
+    which no quantity is known count as ``unknown_quantity`` units; by default
+    they are left out.  Lines
     need an existing invoice and track and are summed per (location, track)
     first; the ranking filter lets Spark keep only the top rows of each
     location in every partition before the shuffle, so a large location
@@ -498,7 +504,7 @@ def top_per_location(
         store.invoice_line.select("invoice_id", "track_id", "quantity")
         .join(store.invoice.select("invoice_id", F.col(location).alias("loc")), "invoice_id")
         .groupBy("loc", "track_id")
-        .agg(F.sum("quantity").alias("qty"))
+        .agg(F.coalesce(F.sum("quantity"), F.lit(unknown_quantity)).alias("qty"))
     )
     priced = priced_tracks(per_location_track, store, "album_id", "genre_id").join(
         store.album.select("album_id", "artist_id"), "album_id", "left"
@@ -563,6 +569,8 @@ best AS (SELECT *, MAX(r) OVER (PARTITION BY dim, billing_country) AS m FROM ite
 SELECT dim, billing_country, item_id, item_name, CAST(r AS DOUBLE) AS revenue FROM best WHERE r = m
 """
 
+TOP_ARTISTS_ALBUMS_BY_REGION_SQL = TOP_ARTISTS_ALBUMS_PER_COUNTRY_SQL.replace("il.quantity AS v", "COALESCE(il.quantity, 0) AS v")
+
 
 def country_revenue_share(store: Store) -> DataFrame:
     """Header revenue per billing country, its share of all revenue, and its rank."""

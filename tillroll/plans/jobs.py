@@ -17,13 +17,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.operators import (
-    approx, baskets, campaigns, customers, graph, models, quality, retention, sales, staff, trends,
+    approx, baskets, campaign_windows, campaigns, customers, graph, models, people, quality, retention, sales,
+    sales_fact, staff, trends,
 )
 from tillroll.plans import params as P
 from tillroll.session import output_dir
 from tillroll.sources import curated
 from tillroll.sources.sinks import export_result as export_to, read_back, write_table
-from tillroll.sources.store import load_store
+from tillroll.sources.schemas import TABLES
+from tillroll.sources.store import check_parts, load_store
+from tillroll.sources.store import table_scan as scan_table
 from tillroll.streaming import activity as activity_stream
 from tillroll.streaming import upsert
 from tillroll.streaming.common import check_input, table_files, table_stream
@@ -50,9 +53,27 @@ def store_table_load(spark: SparkSession, data_dir: str) -> DataFrame:
     ``curated.load_curated_store`` skip the shuffle.
     """
     buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return curated.load_curated(
-        spark, _store(spark, data_dir), output_dir(spark, "store_table_load"), buckets=buckets
-    )
+    store = _store(spark, data_dir)
+    for name in TABLES:
+        check_parts(store.table(name), name)
+    return curated.load_curated(spark, store, output_dir(spark, "store_table_load"), buckets=buckets)
+
+
+def table_scan(spark: SparkSession, data_dir: str, name: str = "invoice_line") -> DataFrame:
+    """All rows and columns of one store table, as stored."""
+    return scan_table(spark, data_dir, name)
+
+
+def sales_fact_build(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per item sold, written as the table that other analyses query."""
+    fact, path = sales_fact.sales_fact(_store(spark, data_dir)), output_dir(spark, "sales_fact")
+    write_table(fact, path)
+    return read_back(spark, path, fact)
+
+
+def customer_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One record per person, with all of the person's invoices; writes both tables."""
+    return people.customer_merge(_store(spark, data_dir), output_dir(spark, "customer_merge"))
 
 
 def data_quality_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -173,6 +194,11 @@ def top_artists_albums_per_country(spark: SparkSession, data_dir: str) -> DataFr
     return sales.top_per_location(_store(spark, data_dir), ("artist", "album"))
 
 
+def top_artists_albums_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Best-selling artist and album per billing country, those with unknown quantities included."""
+    return sales.top_per_location(_store(spark, data_dir), dims=("artist", "album"), unknown_quantity=0)
+
+
 def country_revenue_share(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales.country_revenue_share(_store(spark, data_dir))
 
@@ -304,6 +330,10 @@ def customer_churn_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
     return retention.cohort_churn(_store(spark, data_dir), P.EARLY_WINDOW, P.LATE_WINDOW, by="country")
 
 
+def customer_churn_by_group(spark: SparkSession, data_dir: str) -> DataFrame:
+    return retention.customer_churn_by_group(_store(spark, data_dir), P.EARLY_WINDOW, P.LATE_WINDOW)
+
+
 def inactive_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     return retention.inactive_customers(_store(spark, data_dir), P.INACTIVE_MONTHS)
 
@@ -339,6 +369,11 @@ def co_purchase_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     return baskets.co_purchase_pairs(_store(spark, data_dir), P.MIN_PAIR_COUNT)
 
 
+def frequent_item_sets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Genres, artists and albums that are often bought three or more at a time."""
+    return baskets.frequent_item_sets(_store(spark, data_dir))
+
+
 def artist_affinity_components(spark: SparkSession, data_dir: str) -> DataFrame:
     return graph.artist_affinity_components(_store(spark, data_dir), P.MIN_PAIR_COUNT)
 
@@ -359,6 +394,10 @@ def store_revenue_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     return trends.monthly_sales(_store(spark, data_dir), by=None)
 
 
+def store_monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    return trends.store_monthly_revenue(_store(spark, data_dir))
+
+
 def customer_spend_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return trends.customer_spend_trend(_store(spark, data_dir))
 
@@ -418,7 +457,15 @@ def campaign_reactivation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def campaign_sales_lift(spark: SparkSession, data_dir: str) -> DataFrame:
-    return campaigns.campaign_sales_lift(_store(spark, data_dir))
+    return campaign_windows.campaign_sales_lift(_store(spark, data_dir))
+
+
+def campaign_acquisition(spark: SparkSession, data_dir: str) -> DataFrame:
+    return campaign_windows.campaign_acquisition(_store(spark, data_dir))
+
+
+def campaign_overlap_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return campaign_windows.campaign_overlap_report(_store(spark, data_dir))
 
 
 def campaign_attribution(spark: SparkSession, data_dir: str) -> DataFrame:

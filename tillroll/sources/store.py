@@ -2,10 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import json
+import re
+from collections.abc import Callable, Iterator
 from functools import partial
+from urllib.parse import unquote
 
+import pandas as pd
+from pyarrow import fs, parquet
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from tillroll.sources.schemas import SCHEMAS, TABLES
 
@@ -46,23 +54,28 @@ class Store:
         return getattr(self, name)
 
 
-def conform(df: DataFrame, name: str) -> DataFrame:
-    """Check ``df`` against the declared schema of table ``name`` and project it.
-
-    Every declared column must exist with exactly the declared type; extra
-    columns are dropped.  Raises ``SchemaMismatch`` otherwise.
-    """
-    declared = SCHEMAS[name]
-    actual = {f.name: f.dataType for f in df.schema.fields}
+def declared(schema: T.StructType, name: str) -> list[str]:
+    """The declared columns of table ``name``; raises ``SchemaMismatch`` if ``schema`` lacks one or its type."""
+    fields = SCHEMAS[name].fields
+    actual = {f.name: f.dataType for f in schema.fields}
     problems = []
-    for field in declared.fields:
+    for field in fields:
         if field.name not in actual:
             problems.append(f"missing column {field.name}")
         elif actual[field.name] != field.dataType:
             problems.append(f"{field.name} is {actual[field.name].simpleString()}, expected {field.dataType.simpleString()}")
     if problems:
         raise SchemaMismatch(f"table {name}: " + "; ".join(problems))
-    return df.select(*[field.name for field in declared.fields])
+    return [field.name for field in fields]
+
+
+def conform(df: DataFrame, name: str) -> DataFrame:
+    """Check ``df`` against the declared schema of table ``name`` and project it.
+
+    Every declared column must exist with exactly the declared type; extra
+    columns are dropped.  Raises ``SchemaMismatch`` otherwise.
+    """
+    return df.select(*declared(df.schema, name))
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -79,8 +92,36 @@ def load_store(spark: SparkSession, data_dir: str) -> Store:
     return Store(**{name: partial(read_table, spark, data_dir, name) for name in TABLES})
 
 
-def table_scan(store: Store, name: str) -> DataFrame:
-    """All rows and columns of one store table."""
+def _footers(files: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The Spark schema of each Parquet file as JSON, from its footer alone."""
+    for frame in files:
+        schemas = []
+        for path in frame.path:
+            store, inner = fs.FileSystem.from_uri(re.sub("^file:/+", "file:///", path))
+            schema = parquet.read_schema(inner, filesystem=store).remove_metadata()
+            schemas.append(from_arrow_schema(schema, prefer_timestamp_ntz=True).json())
+        yield pd.DataFrame({"path": frame.path, "schema": schemas})
+
+
+def check_parts(df: DataFrame, name: str) -> DataFrame:
+    """``df``, if every file it reads carries the columns and types of table ``name``.
+
+    Spark takes the schema from one file and reads NULLs where another lacks a column.  Here the executors
+    read the footers of all files; different schemas, few as they are, come back.  Raises ``SchemaMismatch``.
+    """
+    spark = df.sparkSession
+    files = spark.createDataFrame([(unquote(f),) for f in df.inputFiles()], "path string")
+    found = files.repartition(spark.sparkContext.defaultParallelism).mapInPandas(_footers, "path string, schema string")
+    for row in found.groupBy("schema").agg(F.min("path").alias("path")).collect():
+        try:
+            declared(T.StructType.fromJson(json.loads(row.schema)), name)
+        except SchemaMismatch as problem:
+            raise SchemaMismatch(f"{problem} in {row.path}") from None
+    return df
+
+
+def table_scan(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """All rows and columns of one store table; a file that lacks a column is an error."""
     if name not in SCHEMAS:
         raise KeyError(f"unknown store table {name}")
-    return store.table(name)
+    return check_parts(read_table(spark, data_dir, name), name)
