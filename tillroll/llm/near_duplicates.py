@@ -1,9 +1,11 @@
 """Documents whose sets of word shingles are alike: a similarity join over a MinHash forest.
 
-Every text gets a few trees' labels, each a string of minima of its hashed shingles.  Texts that share a
-prefix of labels in some tree are candidates.  The prefix is shortened from the full depth until pairs at
-the threshold are found with the target recall.  All candidates of a shared prefix are then compared
-exactly, in blocks inside the tasks: only sums per text leave them, not pairs.
+Every text has a string of labels in each of a few trees, the minima of its hashed shingles.  A tree is these
+strings as sorted numbers, so texts below one node share the first bits of theirs.  Matches are looked for at
+the full depth first: there, texts with a common prefix are nearly equal.  Each is verified against one of
+them, and those within half the allowed distance form a ball, in which all are linked to each other without
+a comparison.  Then the prefix is shortened until pairs at the threshold are found with the target recall,
+and texts of different balls that share it are compared exactly, in blocks inside the tasks.
 
 Texts that are equal are one class from the start and are compared once.
 """
@@ -22,7 +24,8 @@ from tillroll.llm.words import batches, mixed, shingle_hashes
 from tillroll.operators.graph import connected_components
 
 WIDTH, THRESHOLD, RECALL = 5, 0.8, 0.999
-TREES, DEPTH = 16, 8
+#: Trees, labels in each, and bits of a label.
+TREES, DEPTH, LABEL_BITS = 16, 6, 10
 #: Texts of one prefix that are compared with each other at a time.
 BLOCK = 256
 
@@ -35,26 +38,26 @@ def prefix_length(threshold: float, recall: float, trees: int = TREES, depth: in
     return length
 
 
-def tree_prefixes(texts: list[str], width: int, length: int, trees: int = TREES) -> np.ndarray:
-    """Per text and tree a 64-bit number for its first ``length`` labels."""
-    seeds = mixed(np.arange(1, trees * length + 1, dtype=np.uint64)) | np.uint64(1)
-    out = np.zeros((len(texts), trees), np.uint64)
+def tree_labels(texts: list[str], width: int, trees: int = TREES, depth: int = DEPTH) -> np.ndarray:
+    """Per text and tree its string of labels as one number, the first label in the highest bits."""
+    seeds = mixed(np.arange(1, trees * depth + 1, dtype=np.uint64)) | np.uint64(1)
+    out = np.zeros((len(texts), trees), np.int64)
     for at, some in batches(texts):
         runs, first = shingle_hashes(some, width)
         for k, seed in enumerate(seeds):
-            least = np.minimum.reduceat(runs * seed, first[:-1])
-            own = out[at : at + len(some), k // length]
-            own[:] = mixed(own * np.uint64(31) + least)
+            least = mixed(np.minimum.reduceat(runs * seed, first[:-1]))
+            own = out[at : at + len(some), k // depth]
+            own[:] = own << LABEL_BITS | (least >> np.uint64(64 - LABEL_BITS)).astype(np.int64)
     return out
 
 
-def _sketch(width: int, length: int):
+def _sketch(width: int):
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             for at in range(0, len(frame), 1000):
                 rows = frame.iloc[at : at + 1000]
-                found = tree_prefixes(rows.text.tolist(), width, length).view(np.int64)
-                yield pd.DataFrame({"doc_id": rows.doc_id.astype("Int64"), "text_key": rows.text_key, "prefixes": list(found)})
+                found = tree_labels(rows.text.tolist(), width)
+                yield pd.DataFrame({"doc_id": rows.doc_id.astype("Int64"), "text_key": rows.text_key, "labels": list(found)})
 
     return run
 
@@ -62,17 +65,38 @@ def _sketch(width: int, length: int):
 def _shingles(width: int):
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
-            sets = []
-            for _, some in batches(frame.text.tolist()):
-                runs, first = shingle_hashes(some, width)
-                sets += [np.unique(runs[a:b]).tobytes() for a, b in zip(first[:-1], first[1:])]
-            yield pd.DataFrame({"node": frame.node, "copies": frame.copies, "prefixes": frame.prefixes, "shingles": sets})
+            for at in range(0, len(frame), 1000):
+                rows, sets = frame.iloc[at : at + 1000], []
+                for _, some in batches(rows.text.tolist()):
+                    runs, first = shingle_hashes(some, width)
+                    sets += [np.unique(runs[a:b]).tobytes() for a, b in zip(first[:-1], first[1:])]
+                yield pd.DataFrame({"node": rows.node, "shingles": sets})
 
     return run
 
 
-def common_shingles(sets: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """All pairs of ``sets`` (sorted, without repeats) with common elements: first, second, their number."""
+def _within(similarity: float):
+    """Keep the texts whose shingles are at least so similar to those of their leader."""
+
+    def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in frames:
+            kept, leader, known = [], None, np.zeros(0)
+            for shingles, other in zip(frame.shingles, frame.leading):
+                if other is not leader and other != leader:
+                    leader, known = other, np.frombuffer(other, np.uint64)
+                own = np.frombuffer(shingles, np.uint64)
+                common = len(np.intersect1d(own, known, assume_unique=True))
+                kept.append(common >= similarity * (len(own) + len(known) - common) * (1 - 1e-12))
+            yield frame.loc[np.array(kept, bool), ["node", "ball"]]
+
+    return run
+
+
+def common_shingles(sets: list[np.ndarray], firsts: int | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """All pairs of ``sets`` (sorted, without repeats) with common elements: first, second, their number.
+
+    With ``firsts`` only pairs whose first is among that many sets.
+    """
     if len(sets) == 2:
         n = len(np.intersect1d(*sets, assume_unique=True))
         return np.array([0]), np.array([1]), np.array([n])
@@ -84,7 +108,7 @@ def common_shingles(sets: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.
     group = np.empty(len(values), np.int64)
     group[order] = np.repeat(np.arange(len(starts)), sizes)
     owners, out, at = owner[order], [], 0
-    for i, s in enumerate(sets):
+    for i, s in enumerate(sets[:firsts]):
         mine = group[at : at + len(s)]
         at += len(s)
         mine = mine[sizes[mine] > 1]
@@ -96,28 +120,27 @@ def common_shingles(sets: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.
     return tuple(np.concatenate(x) for x in zip(*out))
 
 
-def _compare(threshold: float):
-    """Compare the texts of each group; per text with links: their number and the least text it is linked to."""
+def _compare(threshold: float, shift: int):
+    """Compare the texts that meet; per text with links: their number and the least text it is linked to."""
 
     def links(rows: list[tuple]) -> tuple[np.ndarray, ...] | None:
         if len(rows) < 2:
             return None
-        tree = rows[0][0]
-        sides = np.array([r[3] for r in rows])
-        sets = [np.frombuffer(r[7], np.uint64) for r in rows]
+        tree, across = rows[0][0], rows[0][3]
+        sides, node, ball, copies = (np.array([r[k] for r in rows]) for k in (4, 5, 6, 7))
+        sets = [np.frombuffer(r[9], np.uint64) for r in rows]
         size = np.array([len(s) for s in sets])
-        a, b, common = common_shingles(sets)
-        near = common >= threshold * (size[a] + size[b] - common) * (1 - 1e-12)
-        if rows[0][2] % 2:  # two blocks: only pairs across them
+        a, b, common = common_shingles(sets, int((sides == sides[0]).sum()) if across else None)
+        near = (common >= threshold * (size[a] + size[b] - common) * (1 - 1e-12)) & (ball[a] != ball[b])
+        if across:
             near &= sides[a] != sides[b]
         a, b = a[near], b[near]
         if tree and len(a):  # a pair counts in the first tree where it meets
-            prefixes = np.array([r[6][:tree] for r in rows])
+            prefixes = np.array([r[8][:tree] for r in rows]) >> shift
             new = ~(prefixes[a] == prefixes[b]).any(axis=1)
             a, b = a[new], b[new]
         if not len(a):
             return None
-        node, copies = np.array([r[4] for r in rows]), np.array([r[5] for r in rows])
         n = np.bincount(a, copies[b], len(rows)) + np.bincount(b, copies[a], len(rows))
         root = node.copy()
         while True:
@@ -134,7 +157,7 @@ def _compare(threshold: float):
         for frame in frames:
             out = []
             for row in frame.itertuples(index=False, name=None):
-                if held and held[-1][:3] != row[:3]:
+                if held and held[-1][:4] != row[:4]:
                     out.append(links(held))
                     held = []
                 held.append(row)
@@ -146,6 +169,53 @@ def _compare(threshold: float):
     return run
 
 
+def _balls(members: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
+    """node and ball: texts that are within half the allowed distance of the text that names their ball.
+
+    A text joins the least one with which it shares all labels of a tree, if that isn't in a ball itself.
+    """
+    groups = members.groupBy("tree", "label").agg(F.min("node").alias("ball"), F.count(F.lit(1)).alias("n")).where("n > 1")
+    joined = members.join(groups.drop("n"), ["tree", "label"]).groupBy("node").agg(F.min("ball").alias("ball"))
+    joined = materialize(joined, "nearly-equal")
+    leaders = joined.where("node = ball").select("ball").join(sets.select(F.col("node").alias("ball"), F.col("shingles").alias("leading")), "ball")
+    pairs = joined.where("node != ball").join(sets, "node").join(leaders, "ball")
+    return pairs.select("node", "ball", "shingles", "leading").mapInPandas(_within((1 + threshold) / 2), "node bigint, ball bigint")
+
+
+def _meetings(members: DataFrame) -> DataFrame:
+    """Who is compared with whom among the texts of each prefix: one row per text and block that it is in.
+
+    Texts of the prefix's largest ball needn't be compared with each other: they are dealt to blocks once, and
+    all others visit them there.  The others also meet among themselves, in pairs of blocks.
+    """
+    per_ball = members.groupBy("tree", "prefix", "ball").agg(
+        F.count(F.lit(1)).alias("n"), F.bit_xor(F.xxhash64("node")).alias("who"), F.bit_xor(F.xxhash64("node", F.lit(1))).alias("who_too")
+    )
+    groups = per_ball.groupBy("tree", "prefix").agg(
+        F.sum("n").alias("n"), F.max(F.struct("n", "ball")).alias("most"),
+        F.bit_xor("who").alias("who"), F.bit_xor("who_too").alias("who_too"),
+    )
+    # the same texts often meet in many trees: the first of those is enough
+    met = groups.where("n > most.n").groupBy("n", "most", "who", "who_too").agg(F.min(F.struct("tree", "prefix")).alias("at"))
+    members = members.join(met.select("at.*", "n", "most"), ["tree", "prefix"])
+    home = (F.col("most.n") > 1) & (F.col("ball") == F.col("most.ball"))
+    n_home = F.when(F.col("most.n") > 1, F.col("most.n")).otherwise(0)
+    place = F.xxhash64("node")
+    homes, blocks = F.ceil(n_home / BLOCK).cast("int"), F.greatest(F.ceil((F.col("n") - n_home) / BLOCK), F.lit(1)).cast("int")
+    block = F.pmod(place, blocks).cast("int")
+
+    def at(first, second, across, side):
+        return F.struct(first.cast("int").alias("low"), second.cast("int").alias("high"), across.cast("boolean").alias("across"), side.cast("int").alias("side"))
+
+    among = F.transform(F.sequence(F.lit(0), blocks - 1), lambda o: at(F.least(block, o), F.greatest(block, o), block != o, block))
+    visits = F.transform(F.sequence(F.lit(1), homes), lambda h: at(-h, -h, F.lit(True), F.lit(0)))
+    own = -1 - F.pmod(place, F.greatest(homes, F.lit(1)))
+    stays = F.array(at(own, own, F.lit(True), F.lit(1)))
+    where = F.when(home, stays).when(homes > 0, F.concat(among, visits)).otherwise(among)
+    found = members.select("tree", "prefix", "node", "ball", F.explode(where).alias("at")).select("tree", "prefix", "node", "ball", "at.*")
+    return found.withColumn("pair", F.shiftleft(F.col("low").cast("bigint"), 32) + F.col("high")).drop("low", "high")
+
+
 def near_duplicates(docs: DataFrame, threshold: float = THRESHOLD, width: int = WIDTH, recall: float = RECALL) -> DataFrame:
     """Per document its class of near duplicates and the number of documents it is linked to.
 
@@ -158,58 +228,53 @@ def near_duplicates(docs: DataFrame, threshold: float = THRESHOLD, width: int =
     another class has that name, a number of its own), n_links (other documents at or above the threshold, equal texts included) and
     text_key (the MD5 of its text).
     """
-    length = prefix_length(threshold, recall)
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).withColumn("text_key", F.md5("text"))
-    sketched = texts.mapInPandas(_sketch(width, length), "doc_id bigint, text_key string, prefixes array<bigint>")
+    sketched = texts.mapInPandas(_sketch(width), "doc_id bigint, text_key string, labels array<bigint>")
     sketches = materialize(sketched, "sketches")
     classes = sketches.groupBy("text_key").agg(
-        F.min("doc_id").alias("least"), F.count(F.lit(1)).alias("copies"), F.first("prefixes").alias("prefixes")
+        F.min("doc_id").alias("least"), F.count(F.lit(1)).alias("copies"), F.first("labels").alias("labels")
     )
     # ids may repeat, so a text is known by a number made from it
     classes = materialize(classes.withColumn("node", F.xxhash64("text_key")), "text-classes")
 
-    members = classes.select("node", F.posexplode("prefixes").alias("tree", "prefix"))
-    shared = members.groupBy("tree", "prefix").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.bit_xor(F.xxhash64("node")).alias("who"),
-        F.bit_xor(F.xxhash64("node", F.lit(1))).alias("who_too"),
-    )
-    # the same texts often meet in many trees: the first of those is enough
-    met = shared.where("n > 1").groupBy("n", "who", "who_too").agg(F.min(F.struct("tree", "prefix")).alias("at"))
-    members = members.join(met.select("at.*", "n"), ["tree", "prefix"])
-    blocks = F.ceil(F.col("n") / BLOCK).cast("int")
-    members = members.withColumns({"blocks": blocks, "block": F.pmod(F.xxhash64("node"), blocks).cast("int")})
-    other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
-    members = materialize(members.select("tree", "prefix", "node", "blocks", "block", other.alias("other")), "candidates")
+    shift = LABEL_BITS * (DEPTH - prefix_length(threshold, recall))
+    members = classes.select("node", F.posexplode("labels").alias("tree", "label")).withColumn("prefix", F.shiftright("label", shift))
+    shared = members.groupBy("tree", "prefix").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    members = materialize(members.join(shared.drop("n"), ["tree", "prefix"]), "candidates")
 
     # one row of each candidate text: that of its least doc_id
     wanted = classes.join(members.select("node").distinct(), "node", "left_semi")
-    wanted = wanted.withColumn("id", F.coalesce("least", "node"))
+    wanted = wanted.select("node", "text_key", F.coalesce("least", "node").alias("id"))
     own = texts.select("text", "text_key", F.coalesce("doc_id", F.xxhash64("text_key")).alias("id"))
     found = own.join(wanted, ["text_key", "id"]).dropDuplicates(["text_key", "id"])
-    sets = found.select("node", "copies", "prefixes", "text").mapInPandas(
-        _shingles(width), "node bigint, copies bigint, prefixes array<bigint>, shingles binary"
-    )
-    low, high = F.least("block", "other"), F.greatest("block", "other")
-    pair = (2 * (low * F.col("blocks") + high) + (low != high).cast("int")).cast("bigint").alias("pair")
-    group = ["tree", "prefix", "pair"]
+    sets = materialize(found.select("node", "text").mapInPandas(_shingles(width), "node bigint, shingles binary"), "shingles")
+
+    balls = materialize(_balls(members, sets, threshold), "balls")
+    members = members.select("tree", "prefix", "node").join(balls, "node", "left").withColumn("ball", F.coalesce("ball", "node"))
+    meetings = materialize(_meetings(members), "meetings")
+    group = ["tree", "prefix", "pair", "across"]
     compared = (
-        members.select("tree", "prefix", pair, "block", "node")
+        meetings.join(classes.select("node", "copies", "labels"), "node")
         .join(sets, "node")
-        .select(*group, "block", "node", "copies", "prefixes", "shingles")
+        .select(*group, "side", "node", "ball", "copies", "labels", "shingles")
         .repartition(*group)
-        .sortWithinPartitions(*group)
-        .mapInPandas(_compare(threshold), "node bigint, links bigint, root bigint")
+        .sortWithinPartitions(*group, "side")
+        .mapInPandas(_compare(threshold, shift), "node bigint, links bigint, root bigint")
     )
     compared = materialize(compared, "links")
     links = compared.groupBy("node").agg(F.sum("links").alias("links"))
     edges = compared.where("node != root").select(F.col("node").alias("src"), F.col("root").alias("dst"))
-    labels = connected_components(edges)
-    found = classes.join(links, "node", "left").join(labels, "node", "left").select(
+    labels = connected_components(edges.unionByName(balls.select(F.col("node").alias("src"), F.col("ball").alias("dst"))))
+
+    in_ball = balls.unionByName(balls.select(F.col("ball").alias("node"), "ball").distinct())
+    in_ball = in_ball.join(classes.select("node", "copies"), "node")
+    sizes = in_ball.groupBy("ball").agg(F.sum("copies").alias("ball_copies"))
+    in_ball = in_ball.join(sizes, "ball").select("node", "ball_copies")
+    found = classes.join(links, "node", "left").join(in_ball, "node", "left").join(labels, "node", "left").select(
         "text_key",
         "least",
         F.coalesce("component", "node").alias("class"),
-        (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
+        (F.coalesce("links", F.lit(0)) + F.coalesce("ball_copies", "copies") - 1).alias("n_links"),
     )
     found = materialize(found, "found-classes")
     # of classes with the same least doc_id, one is named by it
