@@ -88,6 +88,30 @@ def test_mix_meets_targets(spark):
     assert mixing.mix_documents(docs.drop("n_chars").where("false")).count() == 0
 
 
+def test_mix_doesnt_depend_on_how_rows_are_split(spark):
+    docs = spark.createDataFrame(made_up(400), DOCS)
+    first, second = (Counter(map(tuple, mixing.mix_documents(docs.repartition(n)).collect())) for n in (2, 7))
+    assert first == second
+
+
+def test_targets_equal_those_of_a_plain_loop(spark):
+    draw = random.Random(7)
+    for _ in range(4):
+        sizes = {s: draw.choice([0, 3, 50, 1000, 9000]) for s in "abcdefg"[: draw.randint(1, 7)]} | {None: 40}
+        names = [*sorted(s for s in sizes if s), None]
+        weights, targets, left = {s: i % 3 + 1 for i, s in enumerate(names)}, {}, sum(sizes.values())
+        while left > 0:  # cap what exceeds its limit, share the rest again
+            free = [s for s in names if s not in targets]
+            level = left / sum(weights[s] for s in free)
+            if not (over := [s for s in free if weights[s] * level > 3 * sizes[s]]):
+                targets |= {s: weights[s] * level for s in free}
+                break
+            targets |= {s: 3 * sizes[s] for s in over}
+            left = sum(sizes.values()) - sum(targets.values())
+        found = mixing.source_targets(spark.createDataFrame(list(sizes.items()), "source string, size bigint")).collect()
+        assert {r.source: r.target for r in found} == pytest.approx(targets)
+
+
 def test_mixed_texts_meet_targets_beside_a_very_long_document(spark):
     # made up: source "a" is cut to about a third, and one document holds half of it
     long = "".join(f"w{i}{' ' if i % 7 else chr(10)}" for i in range(20_000))
@@ -105,10 +129,11 @@ def test_mixed_texts_meet_targets_beside_a_very_long_document(spark):
 
 
 def test_shards_hold_the_mixed_blocks(spark):
-    rows = mixing.number_rows(spark.createDataFrame(made_up(200), DOCS))
-    sources = mixing.deal_slots(mixing.source_targets(rows.select("doc.source", "size")))
-    slots = {r.source: (r.blocks, r.slots) for r in sources.collect()}
-    found = mixing.write_shards(rows, sources, shard_slots=50).collect()
+    docs = spark.createDataFrame(made_up(200), DOCS)
+    sizes = mixing.measure_documents(docs)
+    sources = mixing.deal_slots(mixing.source_targets(sizes))
+    slots = {r.source: (r.blocks, r.slots) for r in sources.collect() if r.blocks}
+    found = mixing.write_shards(mixing.draw_blocks(mixing.cut_documents(docs, sizes, sources), shard_slots=50)).collect()
     assert sorted(r.slot for r in found) == list(range(sum(n for _, n in slots.values())))
     texts = defaultdict(Counter)
     for r in found:

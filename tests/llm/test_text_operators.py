@@ -11,9 +11,10 @@ import numpy as np
 import pytest
 from hypothesis import example, given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tillroll.llm import archives, chat, fingerprints, token_files
+from tillroll.llm import archives, chat, fingerprints, storage, token_files, toxicity
 from tillroll.llm.encoding import TextEncoder
 
 TOKENIZERS = {name: os.path.join(os.environ["TOKENIZER_DIR"], name) for name in ("byte_bpe_50k.json", "word_bpe_49k.json")}
@@ -121,3 +122,30 @@ def test_fingerprints(spark):
     assert 0.4 < found[1].near < 0.6 and found[3].near == 0
     a, b = (set(fingerprints.decode_set(f).tolist()) for f in (found[1].fa, found[1].fb))
     assert found[1].near == len(a & b) / len(a | b)
+
+
+def test_files_are_read_back_in_several_tasks(spark):
+    rows = spark.createDataFrame([(i, "http://x", f"page {i}") for i in range(40)], "page_id int, url string, html string")
+    listed = archives.list_records(archives.write_archives(rows.repartition(8), package_bytes=100))
+    parts = listed.select(F.spark_partition_id().alias("part")).distinct().count()
+    assert listed.count() == 40 and parts > 2
+    files = token_files.write_token_files(rows.select(F.col("page_id").alias("doc_id"), F.col("html").alias("text")), TOKENIZERS["byte_bpe_50k.json"], ids_per_file=10)
+    index = token_files.read_token_index(files)
+    assert index.count() == 40 and index.select(F.spark_partition_id()).distinct().count() > 2
+
+
+def test_insults_are_not_near_to_words_of_the_next_text():
+    lexicon = toxicity.Lexicon(np.zeros(0, np.uint64), np.zeros(0))
+    texts = ["what an idiot", "you are kind", "you idiot", "", "a b c d e f idiot", "your idea", "idiot one two three four you"]
+    together = toxicity.features(texts, lexicon)
+    assert np.array_equal(together, np.concatenate([toxicity.features([t], lexicon) for t in texts]))
+    near = toxicity.FEATURES.index("near_you")
+    assert [bool(row[near]) for row in together] == [False, False, True, False, False, False, True]
+
+
+def test_tables_are_deleted_when_no_longer_needed(spark):
+    table = storage.materialize(spark.range(3).toDF("x"), "passing")
+    folder = table.inputFiles()[0].removeprefix("file://").rpartition("/")[0]
+    assert table.count() == 3 and os.path.isdir(folder)
+    storage.discard(table)
+    assert not os.path.isdir(folder)

@@ -198,7 +198,9 @@ def _list(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 def list_records(packages: DataFrame) -> DataFrame:
     """Where each record lies: path, page_id, offset and length.  Reads only directories and indexes."""
-    return packages.select("path").repartition("path").mapInPandas(
+    # with a stated number Spark doesn't merge the short list of packages into one task
+    tasks = int(packages.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return packages.select("path").repartition(tasks, "path").mapInPandas(
         _list, "path string, page_id bigint, offset bigint, length bigint"
     )
 

@@ -14,12 +14,15 @@ WORDS_KEPT = 1_500_000
 _LONG_GAP = re.compile(r"\s\s(?:\s|\Z)|\0")
 
 
+_MARKS = ".,;:!?"
+
+
 class TextEncoder:
     """Encodes texts as a tokenizer of the tokenizers library does, without special tokens.
 
     Texts are cut before each space and every distinct word is encoded once.  That gives the ids of
-    the whole text for tokenizers that split words at white space first (byte-level BPE, BPE with
-    word ends); texts with longer runs of white space are encoded in one go.
+    the whole text for tokenizers that split words at white space and before marks first (byte-level
+    BPE, BPE with word ends); texts with longer runs of white space are encoded in one go.
     """
 
     def __init__(self, path: str) -> None:
@@ -31,17 +34,25 @@ class TextEncoder:
         words = [[t] if _LONG_GAP.search(t) else t.replace(" ", "\0 ").split("\0") for t in texts]
         if len(self.known) > WORDS_KEPT:
             self.known.clear()
-        if new := list(set().union(*words) - self.known.keys()):
-            found = self.tokenizer.encode(new, is_pretokenized=True, add_special_tokens=False)
-            ids = np.array(found.ids, "<u4").tobytes()
-            ends = np.bincount(np.array(found.word_ids, np.int64), minlength=len(new)).cumsum() * 4
-            start = 0
-            for word, end in zip(new, ends.tolist()):
-                self.known[word] = ids[start:end]
-                start = end
+        if new := set().union(*words) - self.known.keys():
+            # marks after a letter or digit are tokens of their own, so "word," is "word" and ","
+            stems = {w: w.rstrip(_MARKS) for w in new if w[-1:] in _MARKS}
+            cut = {w: stem for w, stem in stems.items() if stem[-1:].isalnum()}
+            self._learn(list((new - cut.keys() | set(cut.values()) | {w[len(s) :] for w, s in cut.items()}) - self.known.keys()))
+            self.known.update((w, self.known[s] + self.known[w[len(s) :]]) for w, s in cut.items())
         return [b"".join(map(self.known.__getitem__, w)) for w in words]
 
 
+    def _learn(self, words: list[str]) -> None:
+        found = self.tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
+        ids = np.array(found.ids, "<u4").tobytes()
+        ends = np.bincount(np.array(found.word_ids, np.int64), minlength=len(words)).cumsum() * 4
+        start = 0
+        for word, end in zip(words, ends.tolist()):
+            self.known[word] = ids[start:end]
+            start = end
+
+
 @lru_cache(maxsize=2)
 def text_encoder(path: str) -> TextEncoder:
     """The encoder of a tokenizer file, kept by each Python worker from task to task."""

@@ -85,19 +85,23 @@ def jaccard(a: np.ndarray, b: np.ndarray, least: float = 0.0) -> float:
     return found if found >= least else 0.0
 
 
+def fingerprint_rows(rows: pd.DataFrame, columns: dict[str, str], pairs: dict[str, tuple[str, str]]) -> pd.DataFrame:
+    """What ``fingerprint_texts`` does, for some rows inside a task."""
+    sets = {column: signatures(rows[column].fillna("").tolist()) for column in columns}
+    out = rows.drop(columns=list(columns))
+    for column, name in columns.items():
+        if name:
+            out[name] = [encode_set(s) for s in sets[column]]
+    for name, (a, b) in pairs.items():
+        out[name] = [jaccard(x, y) for x, y in zip(sets[a], sets[b])]
+    return out
+
+
 def _fingerprint(columns: dict[str, str], pairs: dict[str, tuple[str, str]]):
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             for at in range(0, len(frame), 500):
-                rows = frame.iloc[at : at + 500]
-                sets = {column: signatures(rows[column].fillna("").tolist()) for column in columns}
-                out = rows.drop(columns=list(columns))
-                for column, name in columns.items():
-                    if name:
-                        out[name] = [encode_set(s) for s in sets[column]]
-                for name, (a, b) in pairs.items():
-                    out[name] = [jaccard(x, y) for x, y in zip(sets[a], sets[b])]
-                yield out
+                yield fingerprint_rows(frame.iloc[at : at + 500], columns, pairs)
 
     return run
 
@@ -112,6 +116,9 @@ def fingerprint_texts(
     stay.  Null texts count as empty; equal texts have equal fingerprints.
     """
     pairs = pairs or {}
+    added = [n for n in (*columns.values(), *pairs) if n]
+    if clash := set(added) & (set(docs.columns) - columns.keys()):
+        raise ValueError(f"columns named like added ones: {sorted(clash)}")
     kept = [f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema if f.name not in columns]
     added = [f"`{n}` string" for n in columns.values() if n] + [f"`{n}` double" for n in pairs]
     return docs.mapInPandas(_fingerprint(columns, pairs), ", ".join(kept + added))

@@ -80,12 +80,12 @@ def deal_slots(sources: DataFrame, block: int = BLOCK) -> DataFrame:
     """Add to each source its number of ``blocks``, its ``slots``, the ``first`` of them and their ``total``.
 
     ``sources`` comes from ``source_targets``.  A source gets as many slots as its target holds of its
-    blocks, whose last one may be short.
+    blocks, whose last one may be short; one without words gets none.
     """
     blocks = F.ceil(F.col("source_size") / block).cast("bigint")
-    slots = F.coalesce(F.round(F.col("target") / F.col("source_size") * blocks).cast("bigint"), F.lit(0))
+    slots = F.coalesce(F.round(F.try_divide("target", "source_size") * blocks).cast("bigint"), F.lit(0))
     before = Window.orderBy("number").rowsBetween(Window.unboundedPreceding, -1)
-    return sources.where("source_size > 0").withColumns({"blocks": blocks, "slots": slots}).withColumns(
+    return sources.withColumns({"blocks": blocks, "slots": slots}).withColumns(
         {"first": F.coalesce(F.sum("slots").over(before), F.lit(0)), "total": F.sum("slots").over(Window.partitionBy())}
     )
 
@@ -95,27 +95,15 @@ def turn_of(block: Column, turn: Column, seed: int) -> Column:
     return turn * F.col("blocks") + permuted(block, F.col("blocks"), seed, F.col("number"), turn)
 
 
-def place_documents(sizes: DataFrame, sources: DataFrame, seed: int = 1) -> DataFrame:
-    """Add to each document its source's columns and ``start``, the words before it in its source.
-
-    Documents are spread over chunks of about a thousand by hash, so that running sums of a large
-    source take many small windows and one over the chunks.
-    """
-    chunk = F.pmod(F.xxhash64(F.lit(seed), "row"), F.ceil(F.col("n_docs") / 1000).cast("bigint"))
-    placed = sizes.join(sources, sizes.source.eqNullSafe(sources.source)).drop(sources.source).withColumn("chunk", chunk)
-    sums = placed.groupBy("number", "chunk").agg(F.sum("size").alias("n"))
-    before = Window.partitionBy("number").orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)
-    sums = sums.select("number", "chunk", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("chunk_start"))
-    within = Window.partitionBy("number", "chunk").orderBy("row").rowsBetween(Window.unboundedPreceding, -1)
-    start = F.col("chunk_start") + F.coalesce(F.sum("size").over(within), F.lit(0))
-    return placed.join(sums, ["number", "chunk"]).withColumn("start", start).drop("chunk", "chunk_start")
+def with_sizes(docs: DataFrame) -> DataFrame:
+    """Each row of ``docs`` as ``doc``, the words of its text (null: 0) and a number made of all its columns."""
+    size = F.regexp_count(F.coalesce("text", F.lit("")), F.lit(WORD)).cast("bigint")
+    return docs.select(F.struct("*").alias("doc"), size.alias("size"), F.xxhash64(*docs.columns).alias("row"))
 
 
-def number_rows(docs: DataFrame) -> DataFrame:
-    """Keep each row of ``docs`` as ``doc``, with a number and the words of its text (null: 0)."""
-    size = F.regexp_count(F.coalesce("text", F.lit("")), F.lit(WORD)).cast("bigint")
-    rows = docs.select(F.struct("*").alias("doc"), size.alias("size"), F.monotonically_increasing_id().alias("row"))
-    return materialize(rows, "mix-input")
+def measure_documents(docs: DataFrame) -> DataFrame:
+    """source, size and row of all documents, as ``with_sizes`` gives them, stored without their texts."""
+    return materialize(with_sizes(docs).select("doc.source", "size", "row"), "mix-sizes")
 
 
 def cut_text(text: Column, start: Column, block: int) -> Column:
@@ -133,61 +121,96 @@ def cut_text(text: Column, start: Column, block: int) -> Column:
     return F.concat(F.array(head), F.regexp_extract_all(rest, words(block), F.lit(0)))
 
 
-def place_texts(rows: DataFrame, sources: DataFrame, seed: int) -> DataFrame:
-    """Add to each row that has words its source's columns of ``deal_slots`` and its start."""
-    placed = place_documents(rows.where("size > 0").select("row", "doc.source", "size"), sources, seed)
-    # read back, Spark knows how small this is beside the texts
-    placed = materialize(placed.select("row", "number", "start", "blocks", "slots", "first", "total"), "mix-starts")
-    return rows.join(placed, "row")
+def place_documents(docs: DataFrame, sizes: DataFrame, sources: DataFrame, seed: int) -> DataFrame:
+    """Add to each document its source's columns of ``deal_slots`` and ``start``, the words before it in its source.
+
+    Documents are spread over chunks of about a thousand by their contents, so that running sums of a large
+    source take many small windows and one over the chunks, and files may be split in any way.  Each text is
+    shuffled once.
+    """
+    chunk = F.pmod(F.xxhash64(F.lit(seed), "row"), F.ceil(F.col("n_docs") / 1000).cast("bigint"))
 
+    def dealt(rows: DataFrame, source: Column) -> DataFrame:
+        return rows.join(sources, source.eqNullSafe(sources.source)).withColumn("chunk", chunk)
 
-def write_shards(
-    rows: DataFrame, sources: DataFrame, block: int = BLOCK, shard_slots: int = SHARD_SLOTS, seed: int = 1
-) -> DataFrame:
-    """Write the blocks of the mix in the order of their slots, a folder for each shard, and read them back.
+    sums = dealt(sizes, sizes.source).groupBy("number", "chunk").agg(F.sum("size").alias("n"))
+    before = Window.partitionBy("number").orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)
+    sums = materialize(sums.select("number", "chunk", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("chunk_start")), "mix-chunks")
+    within = Window.partitionBy("number", "chunk").orderBy("row").rowsBetween(Window.unboundedPreceding, -1)
+    rows = with_sizes(docs)
+    placed = dealt(rows, rows["doc.source"]).withColumn("in_chunk", F.coalesce(F.sum("size").over(within), F.lit(0)))
+    start = F.col("chunk_start") + F.col("in_chunk")
+    return placed.join(sums, ["number", "chunk"]).withColumn("start", start).drop("row", "chunk", "chunk_start", "in_chunk", "source")
 
-    ``rows`` comes from ``number_rows``, ``sources`` from ``deal_slots``.  Returned per slot: shard, slot,
-    source, text (a line feed between documents) and parts, the row and words of each document in it.
+
+def cut_documents(docs: DataFrame, sizes: DataFrame, sources: DataFrame, block: int = BLOCK, seed: int = 1) -> DataFrame:
+    """Store all documents with their texts cut into the blocks of their sources.
+
+    ``sizes`` comes from ``measure_documents``, ``sources`` from ``deal_slots``.  Adds the columns of
+    ``place_documents`` and ``parts``, the texts by block; ``doc`` loses its text.
+    """
+    placed = place_documents(docs, sizes, sources, seed)
+    parts = F.when(F.col("size") > 0, cut_text(F.col("doc.text"), F.col("start"), block)).alias("parts")
+    others = [c for c in placed.columns if c != "doc"]
+    return materialize(placed.select(F.col("doc").dropFields("text").alias("doc"), *others, parts), "mix-blocks")
+
+
+def draw_blocks(cut: DataFrame, block: int = BLOCK, shard_slots: int = SHARD_SLOTS, seed: int = 1) -> DataFrame:
+    """The mix: for each of its slots the documents in its block, a row each.
+
+    ``cut`` comes from ``cut_documents``.  Returned: shard, slot, source, number and start (which together
+    tell documents apart), words and text.
     """
-    placed = place_texts(rows, sources, seed).where("slots > 0")
-    parts = placed.select("*", F.posexplode(cut_text(F.col("doc.text"), F.col("start"), block)).alias("nth", "text"))
+    parts = cut.where("size > 0 AND slots > 0").select("*", F.posexplode("parts").alias("nth", "text"))
     number = F.floor(F.col("start") / block) + F.col("nth")
     words = F.least(F.col("start") + F.col("size"), (number + 1) * block) - F.greatest("start", number * block)
     turns = F.sequence(F.lit(0).cast("bigint"), F.floor((F.col("slots") - 1) / F.col("blocks")))
-    parts = parts.withColumns({"block": number, "words": words})
-    drawn = parts.withColumn("part", F.struct("start", "row", "words", "text")).select(
-        "doc.source", "number", "blocks", "slots", "first", "total", "block", "part", F.explode(turns).alias("turn")
+    drawn = parts.select(
+        "doc.source", "number", "start", "blocks", "slots", "first", "total", number.alias("block"),
+        words.alias("words"), "text", F.explode(turns).alias("turn"),
     )
     drawn = drawn.withColumn("at", turn_of(F.col("block"), F.col("turn"), seed)).where("at < slots")
     slot = permuted(F.col("first") + F.col("at"), F.col("total"), seed)
-    drawn = drawn.select("source", "part", slot.alias("slot")).withColumn("shard", F.floor(F.col("slot") / shard_slots))
-    blocks = drawn.repartition("shard").groupBy("shard", "slot", "source").agg(F.sort_array(F.collect_list("part")).alias("parts"))
+    drawn = drawn.withColumn("slot", slot).withColumn("shard", F.floor(F.col("slot") / shard_slots))
+    return drawn.select("shard", "slot", "source", "number", "start", "words", "text")
+
+
+def write_shards(drawn: DataFrame) -> DataFrame:
+    """Write the blocks of ``draw_blocks`` in the order of their slots, a folder for each shard, and read them back.
+
+    Returned per slot: slot, source, text (a line feed between documents), parts, the start and words of each
+    document in it, and shard.
+    """
+    part = F.struct("start", "words", "text")
+    blocks = drawn.repartition("shard").groupBy("shard", "slot", "source").agg(F.sort_array(F.collect_list(part)).alias("parts"))
     blocks = blocks.select(
         "slot", "source", F.array_join("parts.text", "\n").alias("text"),
-        F.transform("parts", lambda p: F.struct(p["row"].alias("row"), p["words"].alias("words"))).alias("parts"), "shard",
+        F.transform("parts", lambda p: F.struct(p["start"].alias("start"), p["words"].alias("words"))).alias("parts"), "shard",
     )
-    folder = new_folder(rows.sparkSession, "mix-shards")
+    spark = drawn.sparkSession
+    folder = new_folder(spark, "mix-shards")
     blocks.sortWithinPartitions("shard", "slot").write.partitionBy("shard").option("compression", "zstd").parquet(folder)
-    return rows.sparkSession.read.schema(blocks.schema).parquet(folder)
+    return spark.read.schema(blocks.schema).parquet(folder)
 
 
 def mix_documents(docs: DataFrame, weights: tuple[int, ...] = (1, 2, 3), block: int = BLOCK, seed: int = 1) -> DataFrame:
-    """Write the mix in shards and count how many words of each document it takes, repeats included.
+    """Draw the mix and count how many words of each document it takes, repeats included.
 
     ``docs`` has source and text; its other columns but ``text`` are kept, and must not be named like
     the columns that are added: size (words of the text; null: 0), source_size, target and taken.
     Repeated rows count and are mixed one by one.  An empty table, or one without words, takes nothing.
     """
-    rows = number_rows(docs)
-    own = rows.select("row", "doc.source", "size")
-    sources = materialize(source_targets(own, weights), "mix-targets")
-    blocks = write_shards(rows, materialize(deal_slots(sources, block), "mix-slots"), block, seed=seed)
-    taken = blocks.select(F.explode("parts").alias("part")).groupBy("part.row").agg(F.sum("part.words").alias("taken"))
-    targets = sources.select("source", "source_size", "target")
+    if clash := {"size", "source_size", "target", "taken"} & set(docs.columns):
+        raise ValueError(f"columns named like added ones: {sorted(clash)}")
+    sizes = measure_documents(docs)
+    sources = materialize(deal_slots(source_targets(sizes, weights), block), "mix-slots")
+    cut = cut_documents(docs, sizes, sources, block, seed)
+    taken = draw_blocks(cut, block, seed=seed).groupBy("number", "start").agg(F.sum("words").alias("taken"))
     kept = [F.col("doc")[c].alias(c) for c in docs.columns if c != "text"]
-    sizes = rows.select("row", *kept, "size")
-    mixed = sizes.join(targets, sizes.source.eqNullSafe(targets.source)).drop(targets.source).join(taken, "row", "left")
-    return mixed.withColumn("taken", F.coalesce("taken", F.lit(0)).cast("bigint")).drop("row")
+    counted = F.when(F.col("size") > 0, F.col("taken"))  # an empty text may share the start of the next
+    return cut.join(taken, ["number", "start"], "left").select(
+        *kept, "size", "source_size", "target", F.coalesce(counted, F.lit(0)).cast("bigint").alias("taken")
+    )
 
 
 def mix(docs: DataFrame, weights: tuple[int, ...] = (1, 2, 3), block: int = BLOCK, seed: int = 1) -> DataFrame:
@@ -198,16 +221,16 @@ def mix(docs: DataFrame, weights: tuple[int, ...] = (1, 2, 3), block: int = BLOC
     follow each other in a document as one text.  So each source has the words that ``mix_documents``
     counts; a document without words never comes.
     """
-    rows = number_rows(docs)
-    own = rows.select("row", "doc.source", "size")
-    sources = materialize(deal_slots(source_targets(own, weights), block), "mix-targets")
+    sizes = measure_documents(docs)
+    sources = materialize(deal_slots(source_targets(sizes, weights), block), "mix-slots")
     turns = F.floor(F.col("slots") / F.col("blocks"))
     first = F.floor(F.col("start") / block)
     numbers = F.sequence(first, F.floor((F.col("start") + F.col("size") - 1) / block))
     drawn = F.transform(numbers, lambda b: turn_of(b, turns, seed) < F.col("slots"))
     cut = F.struct(cut_text(F.col("doc.text"), F.col("start"), block).alias("parts"), drawn.alias("drawn"))
     # an exploded column is computed once; otherwise Spark would cut the text again for each run
-    found = place_texts(rows, sources, seed).select("doc", turns.cast("int").alias("turns"), F.explode(F.array(cut)).alias("cut"))
+    placed = place_documents(docs, sizes, sources, seed).where("size > 0")
+    found = placed.select("doc", turns.cast("int").alias("turns"), F.explode(F.array(cut)).alias("cut"))
 
     def edges(beside: int) -> Column:
         places = F.sequence(F.lit(0), F.size("cut.drawn") - 1)

@@ -19,7 +19,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.llm.storage import materialize
+from tillroll.llm.storage import discard, materialize
 from tillroll.llm.words import batches, mixed, shingle_hashes
 from tillroll.operators.graph import connected_components
 
@@ -179,7 +179,10 @@ def _balls(members: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
     joined = materialize(joined, "nearly-equal")
     leaders = joined.where("node = ball").select("ball").join(sets.select(F.col("node").alias("ball"), F.col("shingles").alias("leading")), "ball")
     pairs = joined.where("node != ball").join(sets, "node").join(leaders, "ball")
-    return pairs.select("node", "ball", "shingles", "leading").mapInPandas(_within((1 + threshold) / 2), "node bigint, ball bigint")
+    pairs = pairs.select("node", "ball", "shingles", "leading")
+    balls = materialize(pairs.mapInPandas(_within((1 + threshold) / 2), "node bigint, ball bigint"), "balls")
+    discard(joined)
+    return balls
 
 
 def _meetings(members: DataFrame) -> DataFrame:
@@ -240,17 +243,17 @@ def near_duplicates(docs: DataFrame, threshold: float = THRESHOLD, width: int =
     shift = LABEL_BITS * (DEPTH - prefix_length(threshold, recall))
     members = classes.select("node", F.posexplode("labels").alias("tree", "label")).withColumn("prefix", F.shiftright("label", shift))
     shared = members.groupBy("tree", "prefix").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-    members = materialize(members.join(shared.drop("n"), ["tree", "prefix"]), "candidates")
+    candidates = materialize(members.join(shared.drop("n"), ["tree", "prefix"]), "candidates")
 
     # one row of each candidate text: that of its least doc_id
-    wanted = classes.join(members.select("node").distinct(), "node", "left_semi")
+    wanted = classes.join(candidates.select("node").distinct(), "node", "left_semi")
     wanted = wanted.select("node", "text_key", F.coalesce("least", "node").alias("id"))
     own = texts.select("text", "text_key", F.coalesce("doc_id", F.xxhash64("text_key")).alias("id"))
     found = own.join(wanted, ["text_key", "id"]).dropDuplicates(["text_key", "id"])
     sets = materialize(found.select("node", "text").mapInPandas(_shingles(width), "node bigint, shingles binary"), "shingles")
 
-    balls = materialize(_balls(members, sets, threshold), "balls")
-    members = members.select("tree", "prefix", "node").join(balls, "node", "left").withColumn("ball", F.coalesce("ball", "node"))
+    balls = _balls(candidates, sets, threshold)
+    members = candidates.select("tree", "prefix", "node").join(balls, "node", "left").withColumn("ball", F.coalesce("ball", "node"))
     meetings = materialize(_meetings(members), "meetings")
     group = ["tree", "prefix", "pair", "across"]
     compared = (
@@ -262,6 +265,7 @@ def near_duplicates(docs: DataFrame, threshold: float = THRESHOLD, width: int =
         .mapInPandas(_compare(threshold, shift), "node bigint, links bigint, root bigint")
     )
     compared = materialize(compared, "links")
+    discard(candidates, sets, meetings)
     links = compared.groupBy("node").agg(F.sum("links").alias("links"))
     edges = compared.where("node != root").select(F.col("node").alias("src"), F.col("root").alias("dst"))
     labels = connected_components(edges.unionByName(balls.select(F.col("node").alias("src"), F.col("ball").alias("dst"))))
@@ -277,6 +281,7 @@ def near_duplicates(docs: DataFrame, threshold: float = THRESHOLD, width: int =
         (F.coalesce("links", F.lit(0)) + F.coalesce("ball_copies", "copies") - 1).alias("n_links"),
     )
     found = materialize(found, "found-classes")
+    discard(classes, balls, compared)
     # of classes with the same least doc_id, one is named by it
     named = found.groupBy("class").agg(F.min("least").alias("class_id")).where("class_id IS NOT NULL")
     named = materialize(named.groupBy("class_id").agg(F.min("class").alias("class")), "class-names")

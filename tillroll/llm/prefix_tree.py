@@ -18,7 +18,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.llm.storage import materialize
+from tillroll.llm.storage import discard, materialize
 
 #: Stands for a missing conv_id while nodes are built: it sorts last.
 _NO_ID = 2**63 - 1
@@ -253,6 +253,7 @@ def prefix_nodes(conversations: DataFrame) -> DataFrame:
 
     sharded = different.withColumn("shard", shard_of("path")).repartition("shard").sortWithinPartitions("shard", "path")
     nodes = materialize(sharded.drop("sequence").mapInPandas(_build(borders), _COLUMNS), "prefix-nodes")
+    discard(sequences, different)
 
     sums = [F.sum(c).alias(c) for c in ("n_convs", "n_children", "n_leaves", "saved_tokens")]
     merged = nodes.where("node IS NOT NULL").groupBy("node", "parent", "depth").agg(

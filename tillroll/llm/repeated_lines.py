@@ -16,7 +16,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm.storage import materialize, new_folder
+from tillroll.llm.storage import delete_folder, discard, materialize, new_folder
 
 LEAST_CHARS, LEAST_DOCS = 40, 5
 BATCHES = 6
@@ -37,12 +37,14 @@ class LineRuns:
         self.spark, self.fanout = spark, fanout
         self.buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
         self.levels: list[list[str]] = [[]]
+        self.folders: dict[str, str] = {}
 
     def _write(self, lines: DataFrame) -> str:
         name = f"line_run_{uuid.uuid4().hex}"
+        self.folders[name] = new_folder(self.spark, "line-run")
         # one task per bucket, so that a bucket is one sorted file
         placed = lines.select(*KEY, "keeper").repartition(self.buckets, *KEY)
-        writer = placed.write.bucketBy(self.buckets, *KEY).sortBy(*KEY).option("path", new_folder(self.spark, "line-run"))
+        writer = placed.write.bucketBy(self.buckets, *KEY).sortBy(*KEY).option("path", self.folders[name])
         writer.saveAsTable(name)
         return name
 
@@ -74,6 +76,7 @@ class LineRuns:
     def _drop(self, runs: list[str]) -> None:
         for run in runs:
             self.spark.sql(f"DROP TABLE {run}")
+            delete_folder(self.spark, self.folders.pop(run))
 
     def close(self) -> DataFrame:
         """All lines with their keepers; the runs are gone afterwards."""
@@ -121,6 +124,7 @@ def repeated_lines(docs: DataFrame, least_chars: int, least_docs: int, batches:
     bounds = lines.agg(F.percentile_approx("doc_id", shares, 1000)).first()[0] or []
     batch = sum((F.coalesce(F.col("doc_id") < b, F.lit(True)).cast("int") for b in sorted(set(bounds))), F.lit(0))
     repeated = materialize(lines.join(shared.drop("n"), KEY).withColumn("batch", batch), "repeated-lines")
+    discard(lines)
     runs = LineRuns(docs.sparkSession)
     for k in range(len(set(bounds)) + 1):
         own = repeated.where(F.col("batch") == k).groupBy(*KEY).agg(F.max("doc_id").alias("keeper"))

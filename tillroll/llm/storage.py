@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from weakref import WeakKeyDictionary
 
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
@@ -10,9 +11,16 @@ from pyspark.sql import DataFrame, SparkSession
 from tillroll.session import checkpoint_dir
 
 
+#: Folders of this run, and those of tables that ``materialize`` wrote.
+_named: set[str] = set()
+_written: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
+
 def new_folder(spark: SparkSession, name: str) -> str:
     """A folder of this run's own below the shared checkpoint folder; nothing is written there yet."""
-    return f"{checkpoint_dir(spark)}/tillroll-{name}-{uuid.uuid4().hex}"
+    folder = f"{checkpoint_dir(spark)}/tillroll-{name}-{uuid.uuid4().hex}"
+    _named.add(folder)
+    return folder
 
 
 def materialize(df: DataFrame, name: str) -> DataFrame:
@@ -22,7 +30,22 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
     """
     folder = new_folder(df.sparkSession, name)
     df.write.option("compression", "zstd").parquet(folder)
-    return df.sparkSession.read.schema(df.schema).parquet(folder)
+    table = df.sparkSession.read.schema(df.schema).parquet(folder)
+    _written[table] = folder
+    return table
+
+
+def discard(*tables: DataFrame) -> None:
+    """Delete tables that ``materialize`` wrote in this run, once nothing lazy reads them any more."""
+    for table in tables:
+        delete_folder(table.sparkSession, _written.pop(table))
+
+
+def delete_folder(spark: SparkSession, folder: str) -> None:
+    """Delete a folder that ``new_folder`` named in this run; any other is an error."""
+    _named.remove(folder)
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
 
 
 def write_file(path: str, *parts: bytes) -> None:

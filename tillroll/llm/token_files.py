@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.llm.encoding import text_encoder
-from tillroll.llm.storage import materialize, new_folder, open_file, write_file
+from tillroll.llm.storage import discard, materialize, new_folder, open_file, write_file
 
 MAGIC = b"TLTK0001"
 #: Byte length of each of the four ranks that a control byte stands for.
@@ -149,6 +149,7 @@ def write_token_files(
     files = materialize(
         blocks.mapInPandas(_write(folder, by_id), "path string, part int, block int, n_ids bigint"), "token-file-list"
     )
+    discard(blocks)
     before = Window.orderBy("part", "block").rowsBetween(Window.unboundedPreceding, -1)  # a row per file
     return files.select("path", F.coalesce(F.sum("n_ids").over(before), F.lit(0)).alias("start"), "n_ids")
 
@@ -192,5 +193,6 @@ def read_token_index(files: DataFrame) -> DataFrame:
     ``start`` counts the ids of all documents before it; ``ids_crc32`` is the unsigned CRC-32 of the
     ids as little-endian unsigned 32-bit integers.
     """
-    spread = files.repartition("path")
+    # with a stated number Spark doesn't merge the short list of files into one task
+    spread = files.repartition(int(files.sparkSession.conf.get("spark.sql.shuffle.partitions")), "path")
     return spread.mapInPandas(_read, "doc_id bigint, start bigint, n_tokens bigint, ids_crc32 bigint")

@@ -109,9 +109,10 @@ def features(texts: list[str], lexicon: Lexicon) -> np.ndarray:
         near = np.zeros(len(insult), bool)
         if len(you):
             bad = np.flatnonzero(insult | strong)
+            text = np.repeat(np.arange(len(some)), n)
             after = np.searchsorted(you, bad)
-            gaps = np.minimum(np.abs(you[np.minimum(after, len(you) - 1)] - bad), np.abs(bad - you[np.maximum(after - 1, 0)]))
-            near[bad[gaps <= NEAR]] = True
+            for beside in (you[np.minimum(after, len(you) - 1)], you[np.maximum(after - 1, 0)]):
+                near[bad[(np.abs(beside - bad) <= NEAR) & (text[beside] == text[bad])]] = True
         raw = np.frombuffer(b"\n".join(some) + b"\n", np.uint8)
         from_byte = np.concatenate([[0], np.cumsum([len(t) + 1 for t in some])[:-1]])[full]
         letter, sign = _LETTER[raw], _SIGN[raw]
