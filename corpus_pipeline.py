@@ -14,7 +14,7 @@ from tillroll.llm.near_duplicates import drop_near_duplicates
 from tillroll.llm.packing import pack_documents
 from tillroll.llm.queries import read, tokenizer_path
 from tillroll.llm.rules import passing
-from tillroll.llm.storage import materialize
+from tillroll.llm.storage import discard, materialize
 from tillroll.llm.toxicity import fit_toxicity, toxicity
 
 
@@ -57,5 +57,8 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the documents of a data folder; returns the packed pieces."""
     docs = read(spark, sf_dir, "documents")
     for name, stage in STAGES[:-1]:
-        docs = materialize(stage(spark, docs, sf_dir), name.replace(" ", "-"))
+        kept = materialize(stage(spark, docs, sf_dir), name.replace(" ", "-"))
+        if name != STAGES[0][0]:
+            discard(docs)
+        docs = kept
     return STAGES[-1][1](spark, docs, sf_dir)
