@@ -146,7 +146,7 @@ def test_shards_hold_the_mixed_blocks(spark):
 
 
 def test_near_duplicates_equal_brute_force(spark, monkeypatch):
-    monkeypatch.setattr(near_duplicates, "BLOCK", 4)  # several blocks per group
+    monkeypatch.setattr(near_duplicates, "BLOCK", 200)  # several blocks per group
     rows = made_up(300) + [(1000 + i, "one text that many others share word for word and then some more " * 4 + str(i), "", "", 0) for i in range(40)]
     found = near_duplicates.near_duplicates(spark.createDataFrame(rows, DOCS)).collect()
 

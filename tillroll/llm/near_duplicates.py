@@ -26,8 +26,8 @@ from tillroll.operators.graph import connected_components
 WIDTH, THRESHOLD, RECALL = 5, 0.8, 0.999
 #: Trees, labels in each, and bits of a label.
 TREES, DEPTH, LABEL_BITS = 16, 6, 10
-#: Texts of one prefix that are compared with each other at a time.
-BLOCK = 256
+#: Shingles of the texts of one prefix that are compared with each other at a time (8 bytes each).
+BLOCK = 500_000
 
 
 def prefix_length(threshold: float, recall: float, trees: int = TREES, depth: int = DEPTH) -> int:
@@ -38,17 +38,18 @@ def prefix_length(threshold: float, recall: float, trees: int = TREES, depth: in
     return length
 
 
-def tree_labels(texts: list[str], width: int, trees: int = TREES, depth: int = DEPTH) -> np.ndarray:
-    """Per text and tree its string of labels as one number, the first label in the highest bits."""
+def tree_labels(texts: list[str], width: int, trees: int = TREES, depth: int = DEPTH) -> tuple[np.ndarray, np.ndarray]:
+    """Per text and tree its string of labels as one number, the first label in the highest bits; and its shingles."""
     seeds = mixed(np.arange(1, trees * depth + 1, dtype=np.uint64)) | np.uint64(1)
-    out = np.zeros((len(texts), trees), np.int64)
+    out, sizes = np.zeros((len(texts), trees), np.int64), np.zeros(len(texts), np.int64)
     for at, some in batches(texts):
         runs, first = shingle_hashes(some, width)
+        sizes[at : at + len(some)] = np.diff(first)
         for k, seed in enumerate(seeds):
             least = mixed(np.minimum.reduceat(runs * seed, first[:-1]))
             own = out[at : at + len(some), k // depth]
             own[:] = own << LABEL_BITS | (least >> np.uint64(64 - LABEL_BITS)).astype(np.int64)
-    return out
+    return out, sizes
 
 
 def _sketch(width: int):
@@ -56,8 +57,9 @@ def _sketch(width: int):
         for frame in frames:
             for at in range(0, len(frame), 1000):
                 rows = frame.iloc[at : at + 1000]
-                found = tree_labels(rows.text.tolist(), width)
-                yield pd.DataFrame({"doc_id": rows.doc_id.astype("Int64"), "text_key": rows.text_key, "labels": list(found)})
+                labels, sizes = tree_labels(rows.text.tolist(), width)
+                ids = rows.doc_id.astype("Int64")
+                yield pd.DataFrame({"doc_id": ids, "text_key": rows.text_key, "labels": list(labels), "size": sizes})
 
     return run
 
@@ -188,23 +190,25 @@ def _balls(members: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
 def _meetings(members: DataFrame) -> DataFrame:
     """Who is compared with whom among the texts of each prefix: one row per text and block that it is in.
 
-    Texts of the prefix's largest ball needn't be compared with each other: they are dealt to blocks once, and
+    If most texts are in one ball, they needn't be compared with each other: they are dealt to blocks once, and
     all others visit them there.  The others also meet among themselves, in pairs of blocks.
     """
     per_ball = members.groupBy("tree", "prefix", "ball").agg(
-        F.count(F.lit(1)).alias("n"), F.bit_xor(F.xxhash64("node")).alias("who"), F.bit_xor(F.xxhash64("node", F.lit(1))).alias("who_too")
+        F.count(F.lit(1)).alias("n"), F.sum("size").alias("size"),
+        F.bit_xor(F.xxhash64("node")).alias("who"), F.bit_xor(F.xxhash64("node", F.lit(1))).alias("who_too")
     )
     groups = per_ball.groupBy("tree", "prefix").agg(
-        F.sum("n").alias("n"), F.max(F.struct("n", "ball")).alias("most"),
+        F.sum("n").alias("n"), F.sum("size").alias("all_size"), F.max(F.struct("n", "ball", "size")).alias("most"),
         F.bit_xor("who").alias("who"), F.bit_xor("who_too").alias("who_too"),
     )
     # the same texts often meet in many trees: the first of those is enough
-    met = groups.where("n > most.n").groupBy("n", "most", "who", "who_too").agg(F.min(F.struct("tree", "prefix")).alias("at"))
-    members = members.join(met.select("at.*", "n", "most"), ["tree", "prefix"])
-    home = (F.col("most.n") > 1) & (F.col("ball") == F.col("most.ball"))
-    n_home = F.when(F.col("most.n") > 1, F.col("most.n")).otherwise(0)
+    met = groups.where("n > most.n").groupBy("n", "all_size", "most", "who", "who_too").agg(F.min(F.struct("tree", "prefix")).alias("at"))
+    members = members.join(met.select("at.*", "n", "all_size", "most"), ["tree", "prefix"])
+    majority = 2 * F.col("most.n") > F.col("n")
+    home = majority & (F.col("ball") == F.col("most.ball"))
+    home_size = F.when(majority, F.col("most.size")).otherwise(0)
     place = F.xxhash64("node")
-    homes, blocks = F.ceil(n_home / BLOCK).cast("int"), F.greatest(F.ceil((F.col("n") - n_home) / BLOCK), F.lit(1)).cast("int")
+    homes, blocks = F.ceil(home_size / BLOCK).cast("int"), F.greatest(F.ceil((F.col("all_size") - home_size) / BLOCK), F.lit(1)).cast("int")
     block = F.pmod(place, blocks).cast("int")
 
     def at(first, second, across, side):
@@ -232,16 +236,16 @@ def near_duplicates(docs: DataFrame, threshold: float = THRESHOLD, width: int =
     text_key (the MD5 of its text).
     """
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).withColumn("text_key", F.md5("text"))
-    sketched = texts.mapInPandas(_sketch(width), "doc_id bigint, text_key string, labels array<bigint>")
+    sketched = texts.mapInPandas(_sketch(width), "doc_id bigint, text_key string, labels array<bigint>, size bigint")
     sketches = materialize(sketched, "sketches")
     classes = sketches.groupBy("text_key").agg(
-        F.min("doc_id").alias("least"), F.count(F.lit(1)).alias("copies"), F.first("labels").alias("labels")
+        F.min("doc_id").alias("least"), F.count(F.lit(1)).alias("copies"), F.first("labels").alias("labels"), F.first("size").alias("size")
     )
     # ids may repeat, so a text is known by a number made from it
     classes = materialize(classes.withColumn("node", F.xxhash64("text_key")), "text-classes")
 
     shift = LABEL_BITS * (DEPTH - prefix_length(threshold, recall))
-    members = classes.select("node", F.posexplode("labels").alias("tree", "label")).withColumn("prefix", F.shiftright("label", shift))
+    members = classes.select("node", "size", F.posexplode("labels").alias("tree", "label")).withColumn("prefix", F.shiftright("label", shift))
     shared = members.groupBy("tree", "prefix").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
     candidates = materialize(members.join(shared.drop("n"), ["tree", "prefix"]), "candidates")
 
@@ -253,7 +257,7 @@ def near_duplicates(docs: DataFrame, threshold: float = THRESHOLD, width: int =
     sets = materialize(found.select("node", "text").mapInPandas(_shingles(width), "node bigint, shingles binary"), "shingles")
 
     balls = _balls(candidates, sets, threshold)
-    members = candidates.select("tree", "prefix", "node").join(balls, "node", "left").withColumn("ball", F.coalesce("ball", "node"))
+    members = candidates.select("tree", "prefix", "node", "size").join(balls, "node", "left").withColumn("ball", F.coalesce("ball", "node"))
     meetings = materialize(_meetings(members), "meetings")
     group = ["tree", "prefix", "pair", "across"]
     compared = (
