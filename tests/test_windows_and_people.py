@@ -24,7 +24,7 @@ def frame(spark, table, rows):
 
 
 def store_of(spark, **tables):
-    return Store(**{name: frame(spark, name, tables.get(name, [])) for name in TABLES})
+    return Store(**{name: frame(spark, name, tables.get(name, [])) for name in SCHEMAS})
 
 
 NOON = dt.datetime(2020, 5, 10, 12)

@@ -17,8 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.operators import (
-    approx, baskets, campaign_windows, campaigns, customers, graph, models, people, quality, retention, sales,
-    sales_fact, staff, trends,
+    approx, baskets, campaign_windows, campaigns, customers, forecast, graph, models, people, playlists, quality,
+    retention, sales, sales_fact, staff, trends,
 )
 from tillroll.plans import params as P
 from tillroll.session import output_dir
@@ -346,6 +346,14 @@ def lapsed_customer_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return retention.lapsed_customer_profile(_store(spark, data_dir), P.INACTIVE_MONTHS)
 
 
+def churn_factors(spark: SparkSession, data_dir: str) -> DataFrame:
+    return retention.churn_factors(_store(spark, data_dir), P.INACTIVE_MONTHS)
+
+
+def spending_drop_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
+    return retention.spending_drop_by_segment(_store(spark, data_dir))
+
+
 # Baskets ------------------------------------------------------------------------------------
 
 
@@ -378,6 +386,17 @@ def artist_affinity_components(spark: SparkSession, data_dir: str) -> DataFrame:
     return graph.artist_affinity_components(_store(spark, data_dir), P.MIN_PAIR_COUNT)
 
 
+# Playlists ----------------------------------------------------------------------------------
+
+
+def playlist_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    return playlists.playlist_sales(_store(spark, data_dir))
+
+
+def playlist_curation(spark: SparkSession, data_dir: str) -> DataFrame:
+    return playlists.playlist_curation(_store(spark, data_dir), P.PLAYLIST_ADDITIONS, P.MIN_PAIR_COUNT)
+
+
 # Trends -------------------------------------------------------------------------------------
 
 
@@ -422,6 +441,11 @@ def discount_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     return trends.discount_reach(_store(spark, data_dir))
 
 
+def sales_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly revenue expected in each billing country over the next year."""
+    return forecast.sales_forecast(_store(spark, data_dir))
+
+
 # Staff --------------------------------------------------------------------------------------
 
 
@@ -468,6 +492,14 @@ def campaign_overlap_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return campaign_windows.campaign_overlap_report(_store(spark, data_dir))
 
 
+def campaign_discount_uptake(spark: SparkSession, data_dir: str) -> DataFrame:
+    return campaign_windows.campaign_discount_uptake(_store(spark, data_dir))
+
+
+def campaign_matched_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    return campaign_windows.campaign_matched_comparison(_store(spark, data_dir))
+
+
 def campaign_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     return campaigns.campaign_attribution(_store(spark, data_dir), P.ATTRIBUTION_DAYS)
 

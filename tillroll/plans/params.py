@@ -14,6 +14,7 @@ TOP_CUSTOMERS = 5
 ALBUMS_TO_PROMOTE = 3
 TOP_SELLERS = 10
 MIN_PAIR_COUNT = 5
+PLAYLIST_ADDITIONS = 10
 PIVOT_GENRES = ("Rock", "Metal", "Alternative", "Punk", "Jazz")
 REACTIVATION_GAP_DAYS = 90
 ATTRIBUTION_DAYS = 7

@@ -1,4 +1,4 @@
-"""Declared schemas of the ten store tables.
+"""Declared schemas of the ten store tables, and of the lists that describe the catalogue.
 
 Money is DECIMAL(12,2), fractions DECIMAL(4,2), keys BIGINT and times are
 TIMESTAMP_NTZ (no zone).  ``REFERENCES`` lists every foreign key between the
@@ -59,6 +59,13 @@ SCHEMAS: dict[str, T.StructType] = {
 
 TABLES: tuple[str, ...] = tuple(SCHEMAS)
 
+# Lists beside the store tables: kinds of files, and playlists with their tracks.
+SCHEMAS |= {
+    "media_type": _schema(("media_type_id", _L), ("name", _S)),
+    "playlist": _schema(("playlist_id", _L), ("name", _S)),
+    "playlist_track": _schema(("playlist_id", _L), ("track_id", _L)),
+}
+
 # Foreign keys between store tables: (child table, child column, parent table, parent column).
 REFERENCES: tuple[tuple[str, str, str, str], ...] = (
     ("invoice", "customer_id", "patron", "customer_id"),

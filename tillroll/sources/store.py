@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from tillroll.sources.schemas import SCHEMAS, TABLES
+from tillroll.sources.schemas import SCHEMAS
 
 
 class SchemaMismatch(ValueError):
@@ -23,7 +23,7 @@ class SchemaMismatch(ValueError):
 
 
 class Store:
-    """The ten store tables as lazy DataFrames, by name: ``store.invoice``.
+    """The store tables and the lists beside them as lazy DataFrames, by name: ``store.invoice``.
 
     A table may be given as a function that opens it; that runs when the table is first used.
     """
@@ -38,6 +38,9 @@ class Store:
     invoice: DataFrame
     invoice_line: DataFrame
     activity: DataFrame
+    media_type: DataFrame
+    playlist: DataFrame
+    playlist_track: DataFrame
 
     def __init__(self, **tables: DataFrame | Callable[[], DataFrame]) -> None:
         self._tables = tables
@@ -88,8 +91,8 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def load_store(spark: SparkSession, data_dir: str) -> Store:
-    """The ten store tables under ``data_dir`` (``<name>.parquet`` each)."""
-    return Store(**{name: partial(read_table, spark, data_dir, name) for name in TABLES})
+    """All tables under ``data_dir`` (``<name>.parquet`` each), opened on first use."""
+    return Store(**{name: partial(read_table, spark, data_dir, name) for name in SCHEMAS})
 
 
 def _footers(files: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
