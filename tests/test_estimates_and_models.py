@@ -128,7 +128,10 @@ def test_recommender_maps_ids_beyond_int_range(spark):
     shifted = models.purchase_matrix(small).select(
         (F.col("customer_id") + 2**40).alias("customer_id"), (F.col("track_id") + 2**41).alias("track_id"), "strength"
     )
-    recs = models.recommend_unbought(models.fit_recommender(shifted), shifted, 3)
+    fitted = models.fit_recommender(shifted)
+    plain = models.dense_ids(models.purchase_matrix(small), "customer_id", "user")
+    assert {(r[0] - 2**40, r[1]) for r in fitted[1].collect()} == {tuple(r) for r in plain.collect()}  # large ids change nothing
+    recs = models.recommend_unbought(fitted, shifted, 3)
     assert recs.join(shifted, ["customer_id", "track_id"]).count() == 0
     assert recs.where((F.col("customer_id") < 2**40) | (F.col("track_id") < 2**41)).count() == 0
     assert recs.select("customer_id").distinct().count() == shifted.select("customer_id").distinct().count()
