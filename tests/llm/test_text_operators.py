@@ -27,7 +27,7 @@ def test_words_encoded_apart_give_the_ids_of_the_whole_text(name):
     encoder, plain = TextEncoder(TOKENIZERS[name]), Tokenizer.from_file(TOKENIZERS[name])
 
     @settings(max_examples=400, deadline=None)
-    @given(st.text(alphabet=st.sampled_from("ab'sT1. ,\n\t\r\u00a0\u3000é\u0301中!<|>"), max_size=30))
+    @given(st.text(alphabet=st.sampled_from("ab'sT1. ,$&-\n\t\r\u00a0\u3000é\u0301中!<|>"), max_size=30))
     @example("I 's  a")
     @example("a \n b")
     @example("<|endoftext|> a <|startoftext|>")
@@ -124,6 +124,34 @@ def test_fingerprints(spark):
     assert found[1].near == len(a & b) / len(a | b)
 
 
+@pytest.mark.parametrize("least", [0.5, 0.8])
+def test_search_finds_all_alike_fingerprints(spark, least):
+    rng = np.random.default_rng(5)
+    sets = [{0}, {7}, {7, 8}]
+    for size in (1, 3, 5, 10, 40, 200):
+        for _ in range(6):
+            base = rng.integers(0, 2**32, size).tolist()
+            # two signatures are in every set of these groups; copies lose or gain a few others
+            for _ in range(5):
+                kept = [x for x in base if rng.random() > 0.08]
+                sets.append({1, 2**32 - 1, *kept, *rng.integers(0, 2**32, int(rng.integers(0, 1 + size // 8))).tolist()})
+    sets = [frozenset(s) for s in sets] + [frozenset({7, 8})]
+    rows = [(k, fingerprints.encode_set(np.array(sorted(s), "<u4"))) for k, s in enumerate(sets)]
+    prints = spark.createDataFrame([*rows, rows[5], (None, rows[0][1]), (-1, None)], "doc_id bigint, fingerprint string")
+    first = {}
+    for k, s in enumerate(sets):
+        first.setdefault(s, k)
+    expected = {}
+    for a, k in first.items():
+        for b, n in first.items():
+            if k < n and (near := len(a & b) / len(a | b)) >= least:
+                expected[k, n] = near
+    found = fingerprints.alike_fingerprints(prints, least).collect()
+    assert len(found) == len(expected) > 50
+    assert {tuple(sorted((r.doc_id, r.other_id))): r.similarity for r in found} == pytest.approx(expected)
+    assert fingerprints.alike_fingerprints(prints.limit(0), least).count() == 0
+
+
 def test_files_are_read_back_in_several_tasks(spark):
     rows = spark.createDataFrame([(i, "http://x", f"page {i}") for i in range(40)], "page_id int, url string, html string")
     listed = archives.list_records(archives.write_archives(rows.repartition(8), package_bytes=100))

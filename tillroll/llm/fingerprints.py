@@ -3,12 +3,14 @@
 A spot signature is a very common word with the next content words after it.  Running text is full of
 such spots; menus, tables and lists have few, so the signatures follow what a page says.  A fingerprint
 is the set of a text's signatures as a string.  Fingerprints are compared by Jaccard similarity; the
-sizes of two sets alone bound it, so most pairs are settled without looking inside.
+sizes of two sets alone bound it, so most pairs are settled without looking inside.  The search for alike
+ones splits them by size, so that each part needs only the one below it, and meets there by signatures.
 """
 
 from __future__ import annotations
 
 import base64
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -16,6 +18,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.llm.storage import materialize
 from tillroll.llm.words import batches, mixed, word_hashes
 
 #: Common words of English, German, French and Spanish.
@@ -122,3 +125,53 @@ def fingerprint_texts(
     kept = [f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema if f.name not in columns]
     added = [f"`{n}` string" for n in columns.values() if n] + [f"`{n}` double" for n in pairs]
     return docs.mapInPandas(_fingerprint(columns, pairs), ", ".join(kept + added))
+
+
+def alike_fingerprints(prints: DataFrame, least: float = 0.8) -> DataFrame:
+    """All pairs of different fingerprints with a Jaccard similarity of at least ``least``.
+
+    ``prints`` has doc_id and fingerprint, as ``fingerprint_texts`` makes it; other columns and null
+    fingerprints are ignored.  Documents with equal fingerprints are compared once, under the least doc_id
+    among them (null if they have none).
+
+    Two sets that are alike enough share one of their rarest signatures: each has at most ``1 - least`` of
+    its own without the other.  So a set is looked up by only that many, and common signatures,
+    which would bring unlike sets together, are hardly ever among them.
+
+    Returned: doc_id and other_id (of the smaller set and the larger one) and similarity.
+    """
+    if not 0 < least < 1:
+        raise ValueError("least must be between 0 and 1")
+    raw = F.unbase64("fingerprint")
+    signature = lambda at: F.conv(F.hex(F.substring(raw, at, F.lit(4))), 16, 10).cast("bigint")
+    sets = prints.where("fingerprint IS NOT NULL").groupBy("fingerprint").agg(F.min("doc_id").alias("doc_id"))
+    sets = materialize(
+        sets.select(
+            F.md5("fingerprint").alias("key"), "doc_id",
+            F.transform(F.sequence(F.lit(1), F.length(raw), F.lit(4)), signature).alias("signatures"),
+        ),
+        "signature-sets",
+    )
+    spots = sets.select("key", F.explode("signatures").alias("signature"))
+    counts = spots.groupBy("signature").agg(F.count(F.lit(1)).alias("n"))
+    ranked = spots.join(counts, "signature").groupBy("key").agg(F.sort_array(F.collect_list(F.struct("n", "signature"))).alias("spots"))
+    size = F.size("spots")
+    looked_up = F.slice("spots", 1, size - F.ceil(size * least - 1e-9).cast("int") + 1)
+    ranked = ranked.select("key", size.alias("size"), F.explode(looked_up).alias("spot")).where("spot.n > 1")
+    ranked = materialize(ranked.select("key", "size", "spot.signature"), "rare-signatures")
+
+    # sizes of alike sets are less than a part apart
+    part = F.log("size") / -math.log(least)
+    parts = F.sequence(F.floor(part), F.floor(part + 1 + 1e-9))
+    small = ranked.select("signature", F.explode(parts).alias("part"), F.struct("size", "key").alias("small"))
+    large = ranked.select("signature", F.floor(part).alias("part"), F.struct("size", "key").alias("large"))
+    met = small.join(large, ["part", "signature"]).where(
+        (F.col("small") < F.col("large")) & (F.col("small.size") >= F.col("large.size") * least - 1e-9)
+    )
+    pairs = met.select(F.col("small.key").alias("small"), F.col("large.key").alias("large")).distinct()
+    a = sets.select(F.col("key").alias("small"), "doc_id", F.col("signatures").alias("own"))
+    b = sets.select(F.col("key").alias("large"), F.col("doc_id").alias("other_id"), F.col("signatures").alias("others"))
+    common = F.size(F.array_intersect("own", "others"))
+    similarity = common / (F.size("own") + F.size("others") - common)
+    compared = pairs.join(a, "small").join(b, "large").select("doc_id", "other_id", similarity.alias("similarity"))
+    return compared.where(F.col("similarity") >= least - 1e-12)
