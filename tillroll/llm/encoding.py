@@ -11,38 +11,42 @@ from tokenizers import Tokenizer
 #: Words whose ids a Python worker keeps; at this number it starts afresh.
 WORDS_KEPT = 1_500_000
 #: White space that a tokenizer may take as one token although it holds a space in its middle or at its end.
-_LONG_GAP = re.compile(r"\s\s(?:\s|\Z)|\0")
-
-
-_MARKS = ".,;:!?"
+_LONG_GAP = re.compile(r"\s\s(?:\s|\Z)")
+#: Marks that are tokens apart from a word before them, unless a special token holds them.
+_MARKS = ".,;:!?\"#$%&()*+/<=>@[]^{|}~-"
 
 
 class TextEncoder:
     """Encodes texts as a tokenizer of the tokenizers library does, without special tokens.
 
-    Texts are cut before each space and every distinct word is encoded once.  That gives the ids of
-    the whole text for tokenizers that split words at white space and before marks first (byte-level
-    BPE, BPE with word ends); texts with longer runs of white space are encoded in one go.
+    Texts are cut before each space and line feed, and every distinct word is encoded once.  That gives
+    the ids of the whole text for tokenizers that split words at white space and before marks first
+    (byte-level BPE, BPE with word ends); texts with longer runs of white space are encoded in one go.
     """
 
     def __init__(self, path: str) -> None:
         self.tokenizer = Tokenizer.from_file(path)
         self.known: dict[str, bytes] = {}
+        in_tokens = {c for token in self.tokenizer.get_added_tokens_decoder().values() for c in token.content}
+        self.marks = "".join(c for c in _MARKS if c not in in_tokens)
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Per text its ids as little-endian unsigned 32-bit integers."""
-        words = [[t] if _LONG_GAP.search(t) else t.replace(" ", "\0 ").split("\0") for t in texts]
+        words = [
+            [t] if "\0" in t or _LONG_GAP.search(t) else t.replace(" ", "\0 ").replace("\n", "\0\n").split("\0") for t in texts
+        ]
         if len(self.known) > WORDS_KEPT:
             self.known.clear()
-        if new := set().union(*words) - self.known.keys():
+        if new := {w for w in set().union(*words) if w not in self.known}:
             # marks after a letter or digit are tokens of their own, so "word," is "word" and ","
-            stems = {w: w.rstrip(_MARKS) for w in new if w[-1:] in _MARKS}
-            cut = {w: stem for w, stem in stems.items() if stem[-1:].isalnum()}
-            self._learn(list((new - cut.keys() | set(cut.values()) | {w[len(s) :] for w, s in cut.items()}) - self.known.keys()))
-            self.known.update((w, self.known[s] + self.known[w[len(s) :]]) for w, s in cut.items())
+            cut = [(w, stem, w[len(stem) :]) for w in new if not w[-1:].isalnum() and (stem := w.rstrip(self.marks))[-1:].isalnum()]
+            new.difference_update([w for w, _, _ in cut])
+            for _, *parts in cut:
+                new.update(parts)
+            self._learn(list(new - self.known.keys()))
+            self.known.update((w, self.known[stem] + self.known[marks]) for w, stem, marks in cut)
         return [b"".join(map(self.known.__getitem__, w)) for w in words]
 
-
     def _learn(self, words: list[str]) -> None:
         found = self.tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
         ids = np.array(found.ids, "<u4").tobytes()
