@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 
 from tillroll.sources.store import Store
 
+ROWS_PER_TASK = 500_000
+
 
 def billed_invoices(store: Store, country_filter: Column) -> DataFrame:
     """Invoice ids (with total) whose billing country satisfies ``country_filter``."""
@@ -44,6 +46,16 @@ def full_name(first: str = "first_name", last: str = "last_name") -> Column:
     return F.concat(F.col(first), F.lit(" "), F.col(last))
 
 
+def spread(df: DataFrame, rows: int, *keys: str) -> DataFrame:
+    """``df`` of about ``rows`` rows, dealt out by ``keys`` so that a task's share doesn't grow with the table.
+
+    Spark merges small shuffle partitions by their compressed size, and rows of a few numbers take many
+    times that in memory.
+    """
+    parts = max(df.sparkSession.sparkContext.defaultParallelism, -(-rows // ROWS_PER_TASK))
+    return df.repartition(parts, *keys)
+
+
 def bucketed_scan(
     df: DataFrame,
     key: str,

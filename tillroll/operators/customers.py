@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.dates import months_before, whole_days, whole_months
 from tillroll.functions.money import as_double, percent, ratio
-from tillroll.operators.common import full_name, global_position
+from tillroll.operators.common import full_name, global_position, spread
 from tillroll.sources.store import Store
 
 LONG_TERM = "Long-term Customer"
@@ -59,10 +59,11 @@ def _customer_track_quantities(store: Store) -> DataFrame:
     but after the pre-aggregation it carries at most one row per track.
     """
     lines = store.invoice_line.groupBy("invoice_id", "track_id").agg(F.sum("quantity").alias("quantity"))
+    invoices = store.invoice.select("invoice_id", "customer_id").where(F.col("customer_id").isNotNull())
+    rows = store.invoice_line.count()
     return (
-        store.invoice.select("invoice_id", "customer_id")
-        .where(F.col("customer_id").isNotNull())
-        .join(lines, "invoice_id", "left")
+        spread(invoices, rows, "invoice_id")
+        .join(spread(lines, rows, "invoice_id"), "invoice_id", "left")
         .groupBy("customer_id", "track_id")
         .agg(F.sum("quantity").alias("qty"))
     )
@@ -114,7 +115,9 @@ def customer_track_quantities(store: Store) -> DataFrame:
 
     What the classic top-track-per-customer report actually returns: names
     are the keys, so namesakes and same-named tracks merge; customers with no
-    invoice or only line-less invoices give a NULL track name.
+    invoice or only line-less invoices give a NULL track name.  Most pairs
+    have the same few quantities, so names break ties: else the sort would put
+    all pairs of one quantity in one task.
     """
     tracks = store.track.select("track_id", F.col("name").alias("track_name"))
     return (
@@ -123,7 +126,7 @@ def customer_track_quantities(store: Store) -> DataFrame:
         .join(tracks, "track_id", "left")
         .groupBy("first_name", "last_name", "track_name")
         .agg(F.sum("qty").alias("total_quantity"))
-        .orderBy(F.desc_nulls_last("total_quantity"))
+        .orderBy(F.desc_nulls_last("total_quantity"), "first_name", "last_name", "track_name")
     )
 
 
