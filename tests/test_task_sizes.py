@@ -1,12 +1,21 @@
 """What one task gets doesn't grow with the table."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.conftest import data_dir
-from tillroll.operators import customers
+from tillroll.operators import common, customers
+from tillroll.sources import curated
 from tillroll.sources.store import load_store
 
 
+@pytest.fixture()
+def small_tasks(spark, monkeypatch):
+    monkeypatch.setattr(common, "ROWS_PER_TASK", 100)
+    store = load_store(spark, data_dir("sf0.001"))
+    return store, -(-store.invoice_line.count() // 100)
+
+
 def test_pairs_of_one_quantity_are_sorted_in_many_tasks(spark):
     found = customers.customer_track_quantities(load_store(spark, data_dir("sf0.01")))
     tasks = found.where("total_quantity = 1").groupBy(F.spark_partition_id()).count()
@@ -15,3 +24,12 @@ def test_pairs_of_one_quantity_are_sorted_in_many_tasks(spark):
         assert tasks.count() > 1
     finally:
         spark.conf.set("spark.sql.adaptive.enabled", "true")
+
+
+def test_curated_rows_are_dealt_out_by_their_number(spark, small_tasks, monkeypatch):
+    store, _ = small_tasks
+    written = {}
+    monkeypatch.setattr(curated, "_write_curated", lambda s, df, table, path, buckets: (
+        written.update({table: df.rdd.getNumPartitions()}), curated.write_table(df, path)))
+    curated.load_curated(spark, store, f"{spark.conf.get('spark.tillroll.outputDir')}/task_sizes")
+    assert written["activity"] == -(-store.activity.count() // 100)
