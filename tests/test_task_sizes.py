@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.conftest import data_dir
-from tillroll.operators import common, customers
+from tillroll.operators import baskets, common, customers
 from tillroll.sources import curated
 from tillroll.sources.store import load_store
 
@@ -26,6 +26,11 @@ def test_pairs_of_one_quantity_are_sorted_in_many_tasks(spark):
         spark.conf.set("spark.sql.adaptive.enabled", "true")
 
 
+def test_baskets_are_dealt_out_by_number_of_lines(small_tasks):
+    store, tasks = small_tasks
+    assert baskets.mixed_baskets_album(store).rdd.getNumPartitions() == tasks
+
+
 def test_curated_rows_are_dealt_out_by_their_number(spark, small_tasks, monkeypatch):
     store, _ = small_tasks
     written = {}
