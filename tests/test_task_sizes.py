@@ -29,6 +29,7 @@ def test_pairs_of_one_quantity_are_sorted_in_many_tasks(spark):
 def test_baskets_are_dealt_out_by_number_of_lines(small_tasks):
     store, tasks = small_tasks
     assert baskets.mixed_baskets_album(store).rdd.getNumPartitions() == tasks
+    assert baskets.invoice_items(store, "album").rdd.getNumPartitions() == tasks
 
 
 def test_curated_rows_are_dealt_out_by_their_number(spark, small_tasks, monkeypatch):
