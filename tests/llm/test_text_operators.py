@@ -14,7 +14,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tillroll.llm import archives, chat, fingerprints, storage, token_files, toxicity
+from tillroll.llm import archives, chat, encoding, fingerprints, storage, token_files, toxicity
 from tillroll.llm.encoding import TextEncoder
 
 TOKENIZERS = {name: os.path.join(os.environ["TOKENIZER_DIR"], name) for name in ("byte_bpe_50k.json", "word_bpe_49k.json")}
@@ -38,6 +38,19 @@ def test_words_encoded_apart_give_the_ids_of_the_whole_text(name):
     same()
 
 
+@pytest.mark.parametrize("name", TOKENIZERS)
+def test_each_word_is_encoded_once_whatever_stands_around_it(name, monkeypatch):
+    monkeypatch.setattr(encoding, "WORDS_KEPT", 20)
+    encoder, plain = TextEncoder(TOKENIZERS[name]), Tokenizer.from_file(TOKENIZERS[name])
+    met, encode_words = [], encoding._encode_words
+    monkeypatch.setattr(encoding, "_encode_words", lambda tokenizer, words: met.extend(words) or encode_words(tokenizer, words))
+    for i in range(50):
+        text = f"Quite often, été often; often\n\n\n   often été, new{'abcdefghij'[i % 10] * (i + 1)} often   \n "
+        assert encoder.encode([text])[0] == np.array(plain.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+    assert sum("often" in word for word in met) == 2  # after a space and after the long gap
+    assert len(encoder.known) + len(encoder.older) < 40
+
+
 @given(st.lists(st.integers(0, 2**32 - 1) | st.integers(0, 300), max_size=50))
 def test_packed_ranks_round_trip(ranks):
     control, data = token_files.pack_ranks(np.array(ranks, np.uint32))
